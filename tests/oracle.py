@@ -25,6 +25,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT or (not isinstance(v, (list, tuple, str)) and not hasattr(v, "tolist") and pd.isna(v)):
+        return None
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return str(pd.Timestamp(v))
     if isinstance(v, (list, tuple)):
