@@ -32,6 +32,19 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     return r.load(path)
 
 
+def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared table area and return a scan of it.
+
+    Used where a job reads the same intermediate result several times: the
+    result is computed once, its lineage is cut, and a lost executor re-reads
+    files instead of recomputing from raw feeds.
+    """
+    from footfall.session import scratch_path
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

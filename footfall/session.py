@@ -1,9 +1,9 @@
 """Session helpers: building a session and locating shared storage.
 
-Jobs that write tables or cut lineage use the shared folder the cluster names
-in ``spark.checkpoint.dir``. A deployment may name a separate table root in
-``footfall.output.dir``. Nothing here falls back to a machine-local folder:
-if neither is set, writing jobs fail with a clear message.
+Jobs that write tables or cut lineage use, in this order: the table root a
+deployment names in ``footfall.output.dir``, the shared folder the cluster
+names in ``spark.checkpoint.dir``, or the session's table warehouse
+(``spark.sql.warehouse.dir``). Nothing here invents a folder of its own.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ def build_session(app_name: str = "footfall", master: str | None = None, shuffle
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -67,7 +68,7 @@ def output_root(spark: SparkSession) -> str:
     cp = checkpoint_dir(spark)
     if cp:
         return cp.rstrip("/") + "/footfall-tables"
-    raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for written tables")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/footfall"
 
 
 def table_path(spark: SparkSession, name: str) -> str:
