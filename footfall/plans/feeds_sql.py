@@ -24,27 +24,27 @@ WHERE o.start_date IS NOT NULL AND o.station_codes IS NOT NULL
 GROUP BY 1, 2"""
 
 STATION_DAYS_CTE = """
-WITH typed AS (
+WITH wtyped AS (
   SELECT station_id,
          CASE WHEN regexp_full_match(yyyymmdd, '[0-9]{8}') THEN CAST(try_strptime(yyyymmdd, '%Y%m%d') AS DATE) END AS obs_date,
          TRY_CAST(trim(tg) AS INTEGER) AS tg, TRY_CAST(trim(tx) AS INTEGER) AS tx, TRY_CAST(trim(tn) AS INTEGER) AS tn,
          TRY_CAST(trim(rh) AS INTEGER) AS rh, TRY_CAST(trim(sq) AS INTEGER) AS sq
   FROM station_weather
 ),
-days AS (
+wdays AS (
   SELECT station_id, obs_date, max(tg) AS tg, max(tx) AS tx, max(tn) AS tn, max(rh) AS rh, max(sq) AS sq
-  FROM typed WHERE obs_date IS NOT NULL GROUP BY 1, 2
+  FROM wtyped WHERE obs_date IS NOT NULL GROUP BY 1, 2
 ),
-spine AS (
+wspine AS (
   SELECT station_id, CAST(unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY)) AS DATE) AS obs_date
-  FROM days GROUP BY station_id
+  FROM wdays GROUP BY station_id
 ),
 weather AS (
   SELECT s.station_id, s.obs_date,
          coalesce(d.tg / 10.0, 0.0) AS mean_temp_c, coalesce(d.tx / 10.0, 0.0) AS max_temp_c,
          coalesce(d.tn / 10.0, 0.0) AS min_temp_c, coalesce(d.rh / 10.0, 0.0) AS precipitation_mm,
          coalesce(d.sq / 10.0, 0.0) AS sunshine_hours
-  FROM spine s LEFT JOIN days d USING (station_id, obs_date)
+  FROM wspine s LEFT JOIN wdays d USING (station_id, obs_date)
 )"""
 
 INGEST_STATION_WEATHER_SQL = STATION_DAYS_CTE + """
@@ -58,11 +58,11 @@ SELECT station_id, obs_date,
                 first_value(tg / 10.0 IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY obs_date
                                                           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
                 0.0) AS mean_temp_c
-FROM days"""
+FROM wdays"""
 
 INTERPOLATE_WEATHER_GAPS_SQL = STATION_DAYS_CTE + """,
 x AS (
-  SELECT s.station_id, s.obs_date, d.tg / 10.0 AS v FROM spine s LEFT JOIN days d USING (station_id, obs_date)
+  SELECT s.station_id, s.obs_date, d.tg / 10.0 AS v FROM wspine s LEFT JOIN wdays d USING (station_id, obs_date)
 ),
 y AS (
   SELECT *,
