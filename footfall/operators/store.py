@@ -87,19 +87,31 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version {version} in {self.path}")
         return self.spark.read.parquet(f"{self.path}/data/version={v}")
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version, then commit it and apply retention."""
+    def write(self, df: DataFrame, tag: str | None = None) -> int:
+        """Write ``df`` as the next version, then commit it (with an optional tag) and apply retention."""
         cur = self.current_version() or 0
         attempted = [int(n.split("=", 1)[1]) for n in self._list("data") if n.startswith("version=")]
         v = max([cur] + attempted) + 1
         df.write.mode("overwrite").parquet(f"{self.path}/data/version={v}")
         fs, marker, jvm = _hadoop_fs(self.spark, f"{self.path}/commits/{v}")
         out = fs.create(marker, True)
-        out.write(bytearray(uuid.uuid4().hex.encode()))
+        out.write(bytearray((tag if tag is not None else uuid.uuid4().hex).encode()))
         out.close()
         self._retain()
         return v
 
+    def current_tag(self) -> str | None:
+        """Tag of the current version (for example the last applied batch), or None."""
+        v = self.current_version()
+        if v is None:
+            return None
+        fs, marker, jvm = _hadoop_fs(self.spark, f"{self.path}/commits/{v}")
+        stream = fs.open(marker)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+        line = reader.readLine()
+        reader.close()
+        return line
+
     def _retain(self) -> None:
         committed = self.versions()
         drop = committed[:-self.keep] if len(committed) > self.keep else []
