@@ -46,3 +46,17 @@ def interpolate_in_time(df: DataFrame, keys: list[str], date_col: str, value: st
     interp = F.col("_p.v") + (F.col("_n.v") - F.col("_p.v")) * (d - F.col("_p.d")) / (F.col("_n.d") - F.col("_p.d"))
     return x.withColumn(value, F.coalesce(F.col(value), F.when(F.col("_p").isNotNull() & F.col("_n").isNotNull(), interp))
                         ).drop("_p", "_n")
+
+
+FORECAST_SCHEMA = ("struct<forecast: struct<forecastday: array<struct<date: string, "
+                   "day: struct<avgtemp_c: double, totalprecip_mm: double>>>>>")
+
+
+def flatten_forecasts(raw: DataFrame) -> DataFrame:
+    """One row per fetch and forecast day from landed forecast payloads; unreadable bodies give no rows."""
+    one = raw.dropDuplicates(["fetch_id"])
+    parsed = one.select("fetch_id", "station_id", "fetched_at",
+                        F.from_json("body", FORECAST_SCHEMA, {"mode": "PERMISSIVE"}).alias("j"))
+    days = parsed.select("fetch_id", "station_id", "fetched_at", F.explode("j.forecast.forecastday").alias("d"))
+    return days.select("fetch_id", "station_id", "fetched_at", F.try_to_date(F.col("d.date"), "yyyy-MM-dd").alias("forecast_date"),
+                       F.col("d.day.avgtemp_c").alias("avgtemp_c"), F.col("d.day.totalprecip_mm").alias("totalprecip_mm"))

@@ -188,3 +188,8 @@ def indicator_features(spark: SparkSession, root: str, start: str = DEFAULT_STAR
 def attach_indicator_features(spark: SparkSession, root: str) -> DataFrame:
     """Monthly tourism features attached to every venue-day."""
     return indicator_features(spark, root)
+
+
+def flatten_weather_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Landed forecast payloads flattened into one row per fetch and forecast day."""
+    return WX.flatten_forecasts(read_raw(spark, root, "weather_forecasts"))

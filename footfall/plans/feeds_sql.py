@@ -303,3 +303,13 @@ SELECT p.province, d.cal_date,
 FROM p CROSS JOIN d
 LEFT JOIN long l ON l.province = p.province AND l.indicator = 'venue_visits' AND l.year = year(d.cal_date)
                  AND l.month = month(d.cal_date)"""
+
+FLATTEN_WEATHER_FORECASTS_SQL = """
+WITH f AS (SELECT DISTINCT ON (fetch_id) fetch_id, station_id, fetched_at, try(CAST(body AS JSON)) AS j FROM weather_forecasts),
+d AS (
+  SELECT fetch_id, station_id, fetched_at, unnest(CAST(j->'$.forecast.forecastday' AS JSON[])) AS e
+  FROM f WHERE json_type(j->'$.forecast.forecastday') = 'ARRAY'
+)
+SELECT fetch_id, station_id, fetched_at, CAST(try_strptime(e->>'$.date', '%Y-%m-%d') AS DATE) AS forecast_date,
+       TRY_CAST(e->'$.day.avgtemp_c' AS DOUBLE) AS avgtemp_c, TRY_CAST(e->'$.day.totalprecip_mm' AS DOUBLE) AS totalprecip_mm
+FROM d"""
