@@ -106,17 +106,23 @@ def segments_long(daily: DataFrame, include_total: bool = True, value_name: str
         "venue_id", "visit_date", "_s.segment", f"_s.{value_name}")
 
 
+def hourly_counts(scans: DataFrame) -> DataFrame:
+    """Visitors per venue, day and opening hour (h10 ... h17) and the day total; every visitor group counts."""
+    clean = distinct_scans(clean_scans(scans, all_groups=True))
+    hours = list(range(OPEN_HOURS[0], OPEN_HOURS[1] + 1))
+    return clean.groupBy("venue_id", "visit_date").agg(
+        *[F.sum(F.when(F.col("hour") == h, F.col("visitors")).otherwise(F.lit(0))).alias(f"h{h}") for h in hours],
+        F.sum("visitors").alias("total"),
+    )
+
+
 def hourly_profile(scans: DataFrame) -> DataFrame:
     """Mean visitors per opening hour and per day, by venue, year and weekday (Monday = 0).
 
     Every visitor group counts; only days with at least one kept scan enter the mean.
     """
-    clean = distinct_scans(clean_scans(scans, all_groups=True))
     hours = list(range(OPEN_HOURS[0], OPEN_HOURS[1] + 1))
-    per_day = clean.groupBy("venue_id", "visit_date").agg(
-        *[F.sum(F.when(F.col("hour") == h, F.col("visitors")).otherwise(F.lit(0))).alias(f"h{h}") for h in hours],
-        F.sum("visitors").alias("total"),
-    )
+    per_day = hourly_counts(scans)
     return (per_day
             .groupBy("venue_id", F.year("visit_date").alias("year"), F.weekday("visit_date").alias("weekday"))
             .agg(*[F.bround(F.avg(f"h{h}"), 1).alias(f"h{h}") for h in hours],

@@ -206,3 +206,13 @@ def staffing_off_by_one(spark: SparkSession, root: str) -> DataFrame:
         F.avg((diff == 0).cast("double")).alias("exact_share"),
         F.avg((diff == 1).cast("double")).alias("off_by_one_share"),
         F.avg((diff > 1).cast("double")).alias("worse_share"))
+
+
+def plan_accuracy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute, signed and percentage error of the planned total per venue and month."""
+    p = first_plan_rows(spark, root).where(F.col("act_total").isNotNull() & F.col("fc_total").isNotNull())
+    err = F.col("act_total") - F.col("fc_total")
+    pct = F.when(F.col("fc_total") > 0, F.abs(err) / F.col("fc_total") * 100.0)
+    return p.groupBy("venue_id", F.trunc("plan_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg(F.abs(err)).alias("mean_abs_error"), F.avg(err).alias("mean_error"),
+        F.avg(pct).alias("mean_abs_pct_error"))

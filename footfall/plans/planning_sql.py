@@ -264,3 +264,9 @@ SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS null_count,
        count(*) FILTER (WHERE CASE WHEN column_name = 'venue_id' THEN num_zero ELSE v IN ('', '0') END) AS zero_count,
        round_even(100.0 * count(*) FILTER (WHERE v IS NULL) / count(*), 2) AS null_pct
 FROM cells GROUP BY column_name"""
+
+PLAN_ACCURACY_BY_MONTH_SQL = PLAN_CTE + """
+SELECT venue_id, CAST(date_trunc('month', plan_date) AS DATE) AS month, count(*) AS days,
+       avg(abs(act_total - fc_total)) AS mean_abs_error, avg(act_total - fc_total) AS mean_error,
+       avg(CASE WHEN fc_total > 0 THEN abs(act_total - fc_total) / fc_total * 100.0 END) AS mean_abs_pct_error
+FROM first_plan WHERE act_total IS NOT NULL AND fc_total IS NOT NULL GROUP BY 1, 2"""

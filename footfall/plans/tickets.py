@@ -99,6 +99,11 @@ def hourly_visitor_profile(spark: SparkSession, root: str) -> DataFrame:
     return write_table(T.hourly_profile(read_raw(spark, root, "ticket_scans")), spark, "hourly_profile")
 
 
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors per venue, day and opening hour with the day total, all visitor groups counted."""
+    return T.hourly_counts(read_raw(spark, root, "ticket_scans"))
+
+
 def ticket_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Ticket rows by data problem per venue and export file."""
     return T.quality_report(read_raw(spark, root, "ticket_scans"))

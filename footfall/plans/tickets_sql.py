@@ -162,3 +162,12 @@ SELECT venue_id, source_file, count(*) AS rows,
        count(*) FILTER (WHERE visitors = 0) AS zero_visitors,
        count(*) FILTER (WHERE visitors < 0) AS negative_visitors
 FROM s GROUP BY venue_id, source_file"""
+
+HOURLY_COUNTS_SQL = "WITH" + CLEAN_SCANS_CTE + """
+SELECT venue_id, visit_date,
+       sum(CASE WHEN hour = 10 THEN visitors ELSE 0 END) AS h10, sum(CASE WHEN hour = 11 THEN visitors ELSE 0 END) AS h11,
+       sum(CASE WHEN hour = 12 THEN visitors ELSE 0 END) AS h12, sum(CASE WHEN hour = 13 THEN visitors ELSE 0 END) AS h13,
+       sum(CASE WHEN hour = 14 THEN visitors ELSE 0 END) AS h14, sum(CASE WHEN hour = 15 THEN visitors ELSE 0 END) AS h15,
+       sum(CASE WHEN hour = 16 THEN visitors ELSE 0 END) AS h16, sum(CASE WHEN hour = 17 THEN visitors ELSE 0 END) AS h17,
+       sum(visitors) AS total
+FROM clean GROUP BY venue_id, visit_date"""

@@ -28,6 +28,7 @@ CASES = [
     ("staffing_off_by_one", ["venue_id", "split"]),
     ("classification_metrics", ["venue_id", "split", "label"]),
     ("null_zero_profile", ["column_name"]),
+    ("plan_accuracy_by_month", ["venue_id", "month"]),
 ]
 
 

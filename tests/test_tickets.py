@@ -16,6 +16,7 @@ CASES = [
     ("iqr_outlier_flags", ["venue_id", "visit_date"]),
     ("hourly_visitor_profile", ["venue_id", "year", "weekday"]),
     ("ticket_quality_report", ["venue_id", "source_file"]),
+    ("hourly_counts", ["venue_id", "visit_date"]),
 ]
 
 
