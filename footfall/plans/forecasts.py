@@ -156,10 +156,7 @@ def asof_demand_lags(spark: SparkSession, root: str) -> DataFrame:
                                                          for k in (1, 7, 14, 28)])
 
 
-def asof_same_weekday(spark: SparkSession, root: str) -> DataFrame:
-    """Same-weekday attendance one to four weeks before each request's date."""
-    d = entrance(spark, root)
-    r = requests(spark, root).join(A.history_bounds(d), "venue_id", "left")
+def _same_weekday(d: DataFrame, r: DataFrame) -> DataFrame:
     cols = []
     for k in (7, 14, 21, 28):
         p = F.date_sub("target_date", k)
@@ -174,10 +171,13 @@ def asof_same_weekday(spark: SparkSession, root: str) -> DataFrame:
                     F.when(n > 0, s / n).alias("avg_4weeks_sameday"))
 
 
-def asof_rolling_window(spark: SparkSession, root: str) -> DataFrame:
-    """Mean and spread of each segment over the 7, 14 and 30 days ending before each request's date."""
+def asof_same_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Same-weekday attendance one to four weeks before each request's date."""
     d = entrance(spark, root)
-    r = requests(spark, root).join(A.history_bounds(d), "venue_id", "left")
+    return _same_weekday(d, requests(spark, root).join(A.history_bounds(d), "venue_id", "left"))
+
+
+def _rolling(d: DataFrame, r: DataFrame) -> DataFrame:
     long = A.segment_values(d).withColumnRenamed("_hd", "end")
     w = Window.partitionBy("venue_id", "segment").orderBy("end")
     stats = []
@@ -194,6 +194,12 @@ def asof_rolling_window(spark: SparkSession, root: str) -> DataFrame:
     return out.select("request_id", "segment", *[f"asof_{s}_{k}" for k in (7, 14, 30) for s in ("mean", "std")])
 
 
+def asof_rolling_window(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and spread of each segment over the 7, 14 and 30 days ending before each request's date."""
+    d = entrance(spark, root)
+    return _rolling(d, requests(spark, root).join(A.history_bounds(d), "venue_id", "left"))
+
+
 def _points(d: DataFrame, r: DataFrame) -> DataFrame:
     """Stand-in point forecast per request and segment: the as-of count seven days before."""
     return _lags(d, r).join(r.select("request_id", "venue_id", "target_date"), "request_id").select(

@@ -9,6 +9,7 @@ from footfall.constants import STAFFING_CLASSES, TARGETS
 from footfall.functions.calendar import calendar_features, weather_flags
 from footfall.operators import models as M
 from footfall.operators.series import lag_columns, same_weekday_columns, trailing_columns
+from footfall.operators.evaluate import regression_report
 from footfall.operators.store import materialize, write_table
 from footfall.operators.tickets import segments_long
 from footfall.plans import feeds
@@ -133,16 +134,33 @@ def score_with(models: dict, data: DataFrame) -> DataFrame:
 
 
 def train_demand_models(spark: SparkSession, root: str, profile: str = "fast") -> DataFrame:
-    """Train one boosted-tree regressor per target on all venues' history, save them, report accuracy."""
+    """Train one boosted-tree regressor per target on all venues' history, save them, report accuracy.
+
+    The per-venue hold-out accuracy that forecast ranges use is saved next to the models.
+    """
     data = _demand_training(spark, root)
     models = fit_demand_models(spark, data, profile)
     M.save_models(models, _models_path(spark, "demand"))
-    return _evaluate(score_with(models, data))
+    scored = materialize(score_with(models, data), spark, "demand_scored")
+    regression_report(scored, ["venue_id", "target", "split"]).write.mode("overwrite").parquet(
+        _models_path(spark, "demand_accuracy"))
+    return _evaluate(scored)
+
+
+def demand_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per venue, target and split: rows, RMSE, MAE and R² of the saved demand models."""
+    path = _models_path(spark, "demand_accuracy")
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        train_demand_models(spark, root)
+        return spark.read.parquet(path)
 
 
 def _demand_models(spark, root, profile="fast"):
     path = _models_path(spark, "demand")
     try:
+        spark.read.parquet(_models_path(spark, "demand_accuracy"))
         return M.load_models([t for _, t in TARGETS], path)
     except Exception:
         train_demand_models(spark, root, profile)

@@ -13,7 +13,7 @@ from footfall.operators import staffing as ST
 from footfall.operators.regression import fit_ols, predict
 from footfall.operators.store import materialize, write_table
 from footfall.plans import feeds
-from footfall.plans.planning import plan_rows, trainable, trainable_split
+from footfall.plans.planning import plan_rows, trainable_split
 from footfall.plans.tickets import entrance
 from footfall.sources.raw import read_raw
 
