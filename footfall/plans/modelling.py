@@ -235,18 +235,28 @@ def _history_features(days: DataFrame) -> DataFrame:
 def staffing_recent(reqs: DataFrame, days: DataFrame) -> DataFrame:
     """Staffing-history features from the venue's latest trainable day before the request on its weekday.
 
-    An as-of join: requests are probe rows unioned into the history of their
-    (venue, weekday) and carry forward the latest history row; on equal dates
-    the probe sorts first, so only strictly earlier days are seen.
+    Each (venue, weekday) series of trainable days is laid on a weekly grid that
+    carries the latest day's features forward, from the first to the last such
+    day. The anchor of a request is then the grid entry at target_date - 7,
+    clamped to the series' last date: an equi-join on (venue, date), which
+    partitions on both keys and copes with a venue that holds most requests.
     """
     feats = _history_features(days)
     cols = [c for c in feats.columns if c not in ("venue_id", "plan_date")]
-    h = feats.select("venue_id", F.weekday("plan_date").alias("wd"), F.col("plan_date").alias("d"), F.lit(1).alias("o"),
-                     F.lit(None).cast("long").alias("request_id"), F.struct(*cols).alias("h"))
-    p = reqs.select("venue_id", F.weekday("target_date").alias("wd"), F.col("target_date").alias("d"), F.lit(0).alias("o"),
-                    "request_id", F.lit(None).cast(h.schema["h"].dataType).alias("h"))
-    w = Window.partitionBy("venue_id", "wd").orderBy("d", "o").rowsBetween(Window.unboundedPreceding, -1)
-    u = h.unionByName(p).withColumn("a", F.last("h", ignorenulls=True).over(w)).where(F.col("o") == 0)
+    wd = Window.partitionBy("venue_id", F.weekday("plan_date")).orderBy("plan_date")
+    nxt = F.lead("plan_date").over(wd)
+    carried = feats.select("venue_id", "plan_date", F.struct(*cols).alias("h"),
+                           F.coalesce(F.date_sub(nxt, 7), F.col("plan_date")).alias("_upto"))
+    grid = carried.select("venue_id", "h", F.explode(F.sequence("plan_date", "_upto", F.expr("INTERVAL 7 DAYS")))
+                          .alias("anchor_key"))
+    bounds = feats.groupBy("venue_id", F.weekday("plan_date").alias("wd")).agg(
+        F.min("plan_date").alias("first_date"), F.max("plan_date").alias("last_date"))
+    probe = F.date_sub("target_date", 7)
+    r = (reqs.select("request_id", "venue_id", "target_date", F.weekday("target_date").alias("wd"))
+         .join(bounds, ["venue_id", "wd"], "left")
+         .select("request_id", "venue_id", F.when(probe >= F.col("first_date"), F.least(probe, F.col("last_date")))
+                 .alias("anchor_key")))
+    u = r.join(grid, ["venue_id", "anchor_key"], "left").select("request_id", F.col("h").alias("a"))
     D = STAFFING_DEFAULTS
     lvl = F.coalesce(F.col("a.level_code"), F.lit(D["level"])).cast("int")
     return u.select(
