@@ -58,6 +58,9 @@ def fit_ols(df: DataFrame, keys: Sequence[str], predictors: Sequence[str], targe
             out.append([r[k] for k in keys] + list(beta))
         return pd.DataFrame(out, columns=keys + out_cols)
 
+    import sys
+    from footfall.session import ship_module
+    ship_module(sys.modules[__name__])
     return stats.groupBy(*keys).applyInPandas(solve, schema)
 
 

@@ -79,3 +79,14 @@ def table_path(spark: SparkSession, name: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint area for one run."""
     return f"{output_root(spark)}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_module(module) -> None:
+    """Send a module's functions to Python workers by value, so workers need not have it installed.
+
+    Functions defined at module level are normally pickled by reference and
+    imported on the worker; registering the module makes Spark pickle them with
+    their code instead.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
