@@ -56,15 +56,16 @@ class VersionedTable:
 
     Layout under ``path``: ``data/version=<n>/`` holds each version's rows and
     ``commits/<n>`` marks a complete version. Readers take the largest
-    committed version. Retention deletes the oldest committed versions beyond
-    ``keep`` (the current one included) and any uncommitted leftovers below the
-    current version; it only removes folders this class created.
+    committed version. Retention keeps ``keep`` committed versions (the current
+    one included) and deletes older ones, but only versions this object wrote
+    itself; versions left by earlier runs are never removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 6):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keep = keep
+        self._written: list[int] = []
 
     def _list(self, sub: str) -> list[str]:
         fs, p, jvm = _hadoop_fs(self.spark, f"{self.path}/{sub}")
@@ -96,6 +97,7 @@ class VersionedTable:
         out = fs.create(marker, True)
         out.write(bytearray((tag if tag is not None else uuid.uuid4().hex).encode()))
         out.close()
+        self._written.append(v)
         self._retain()
         return v
 
@@ -114,16 +116,14 @@ class VersionedTable:
     def _retain(self) -> None:
         committed = self.versions()
         drop = committed[:-self.keep] if len(committed) > self.keep else []
-        cur = committed[-1] if committed else 0
         fs, _, jvm = _hadoop_fs(self.spark, self.path)
-        for n in self._list("data"):
-            if not n.startswith("version="):
-                continue
-            v = int(n.split("=", 1)[1])
-            if v in drop or (v not in committed and v < cur):
-                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/{n}"), True)
         for v in drop:
+            if v not in self._written:
+                continue
+            # Uncommit first, so a reader never picks a version whose data is going away.
             fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{v}"), False)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/version={v}"), True)
+            self._written.remove(v)
 
 
 def upsert_by_key(history: DataFrame, new_rows: DataFrame, keys: list[str], protect_existing: bool = True) -> DataFrame:
