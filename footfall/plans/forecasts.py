@@ -150,8 +150,7 @@ def _lags(d: DataFrame, r: DataFrame) -> DataFrame:
 
 def asof_demand_lags(spark: SparkSession, root: str) -> DataFrame:
     """Count of each segment on the venue's latest history date <= target_date - k, k = 1, 7, 14, 28."""
-    d = entrance(spark, root)
-    r = requests(spark, root).join(A.history_bounds(d), "venue_id", "left")
+    d, r = request_context(spark, root)
     return _lags(d, r).select("request_id", "segment", *[F.col(f"asof_lag_{k}").cast("long").alias(f"asof_lag_{k}")
                                                          for k in (1, 7, 14, 28)])
 
@@ -173,8 +172,7 @@ def _same_weekday(d: DataFrame, r: DataFrame) -> DataFrame:
 
 def asof_same_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Same-weekday attendance one to four weeks before each request's date."""
-    d = entrance(spark, root)
-    return _same_weekday(d, requests(spark, root).join(A.history_bounds(d), "venue_id", "left"))
+    return _same_weekday(*request_context(spark, root))
 
 
 def _rolling(d: DataFrame, r: DataFrame) -> DataFrame:
@@ -196,8 +194,7 @@ def _rolling(d: DataFrame, r: DataFrame) -> DataFrame:
 
 def asof_rolling_window(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of each segment over the 7, 14 and 30 days ending before each request's date."""
-    d = entrance(spark, root)
-    return _rolling(d, requests(spark, root).join(A.history_bounds(d), "venue_id", "left"))
+    return _rolling(*request_context(spark, root))
 
 
 def _points(d: DataFrame, r: DataFrame) -> DataFrame:
@@ -355,9 +352,7 @@ def validate_scenario_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def write_back_forecasts(spark: SparkSession, root: str, as_of: str = "2025-04-30") -> DataFrame:
     """Upsert next-day what-if forecasts into the attendance history as a new version; actuals stay."""
-    d = entrance(spark, root)
-    b = A.history_bounds(d)
-    r = requests(spark, root).join(b, "venue_id", "left")
+    d, r = request_context(spark, root)
     probes = r.select("request_id", "venue_id", A.clamp_probe(F.date_sub("target_date", 7)).alias("p7"))
     wide = d.select("venue_id", F.col("visit_date").alias("p7"), *[F.col(c).cast("double").alias(c) for c in SEGMENT_COLUMNS])
     fc = probes.join(wide, ["venue_id", "p7"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.constants import SEGMENT_GROUPS, TOTAL_COLUMN
@@ -84,12 +84,13 @@ def rolling_median_min_max(spark: SparkSession, root: str) -> DataFrame:
 def iqr_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     """Flag venue-days outside 1.5 interquartile ranges of the venue's daily totals."""
     daily = entrance(spark, root)
-    q = (daily.groupBy("venue_id")
-         .agg(F.percentile(F.col(TOTAL_COLUMN).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-         .select("venue_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    # One pass: the venue's quartiles as a window over its days (a venue's days are one partition anyway).
+    qs = F.percentile(F.col(TOTAL_COLUMN).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).over(
+        Window.partitionBy("venue_id"))
+    x = daily.select("venue_id", "visit_date", TOTAL_COLUMN, qs.alias("_q")).select(
+        "venue_id", "visit_date", TOTAL_COLUMN, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    return (daily.join(q, "venue_id")
-            .select("venue_id", "visit_date", TOTAL_COLUMN, "q1", "q3",
+    return (x.select("venue_id", "visit_date", TOTAL_COLUMN, "q1", "q3",
                     ((F.col(TOTAL_COLUMN) < F.col("q1") - 1.5 * iqr)
                      | (F.col(TOTAL_COLUMN) > F.col("q3") + 1.5 * iqr)).alias("is_outlier")))
 
