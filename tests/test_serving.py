@@ -29,3 +29,18 @@ def test_modelling_table_has_one_row_per_venue_day(spark, sf001):
     venues = spark.read.parquet(f"{sf001}/venues.parquet").count()
     assert n == venues * 1216
     assert t.where(F.col("is_open").isNull()).count() == 0
+
+
+def test_forecast_requests_take_the_latest_fetch(spark, sf001):
+    r = serving.forecast_requests(spark, sf001)
+    req = spark.read.parquet(f"{sf001}/scenario_requests.parquet")
+    assert r.columns == req.columns
+    assert r.count() == r.select("venue_id", "target_date").distinct().count()
+    assert r.select("request_id").distinct().count() == r.count()
+    from footfall.operators.weather import flatten_forecasts
+    f = flatten_forecasts(spark.read.parquet(f"{sf001}/weather_forecasts.parquet"))
+    v = spark.read.parquet(f"{sf001}/venues.parquet").select("venue_id", F.col("weather_station_id").alias("station_id"))
+    newest = f.join(v, "station_id").groupBy("venue_id", "forecast_date").agg(F.max("fetched_at").alias("m"))
+    j = r.join(newest, (r.venue_id == newest.venue_id) & (r.target_date == newest.forecast_date))
+    assert j.where(F.col("submitted_at") != F.col("m")).count() == 0
+    assert j.count() == r.count()
