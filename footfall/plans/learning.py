@@ -93,8 +93,11 @@ def demand_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
                                           F.col("split") == "train")
 
 
-def _models_path(spark, kind):
-    return table_path(spark, f"models/{kind}")
+def _models_path(spark, kind, root):
+    """Models are kept per source folder, so models fitted on one data set never score another."""
+    import hashlib
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return table_path(spark, f"models/{tag}/{kind}")
 
 
 def _demand_training(spark, root):
@@ -140,16 +143,16 @@ def train_demand_models(spark: SparkSession, root: str, profile: str = "fast") -
     """
     data = _demand_training(spark, root)
     models = fit_demand_models(spark, data, profile)
-    M.save_models(models, _models_path(spark, "demand"))
+    M.save_models(models, _models_path(spark, "demand", root))
     scored = materialize(score_with(models, data), spark, "demand_scored")
     regression_report(scored, ["venue_id", "target", "split"]).write.mode("overwrite").parquet(
-        _models_path(spark, "demand_accuracy"))
+        _models_path(spark, "demand_accuracy", root))
     return _evaluate(scored)
 
 
 def demand_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Per venue, target and split: rows, RMSE, MAE and R² of the saved demand models."""
-    path = _models_path(spark, "demand_accuracy")
+    path = _models_path(spark, "demand_accuracy", root)
     try:
         return spark.read.parquet(path)
     except Exception:
@@ -158,9 +161,9 @@ def demand_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _demand_models(spark, root, profile="fast"):
-    path = _models_path(spark, "demand")
+    path = _models_path(spark, "demand", root)
     try:
-        spark.read.parquet(_models_path(spark, "demand_accuracy"))
+        spark.read.parquet(_models_path(spark, "demand_accuracy", root))
         return M.load_models([t for _, t in TARGETS], path)
     except Exception:
         train_demand_models(spark, root, profile)
@@ -314,7 +317,7 @@ def train_staffing(spark: SparkSession, root: str, profile: str = "fast", k: int
     train = z.where(F.col("split") == "train").cache()
     models = M.fit_one_vs_rest(train, selected, "level_code", classes, M.staffing_profile(profile))
     train.unpersist()
-    path = _models_path(spark, "staffing")
+    path = _models_path(spark, "staffing", root)
     M.save_models({f"class_{c}": m for c, m in models.items()}, path)
     M.save_json(spark, {"classes": classes, "scaler": scaler, "selected": selected}, f"{path}/meta")
     return models, scaler, selected, z
@@ -349,7 +352,7 @@ def train_staffing_model(spark: SparkSession, root: str, profile: str = "fast")
 
 
 def _staffing_importances(spark, root) -> DataFrame:
-    path = _models_path(spark, "staffing")
+    path = _models_path(spark, "staffing", root)
     try:
         meta = M.load_json(spark, f"{path}/meta")
         models = M.load_models([f"class_{c}" for c in meta["classes"]], path)
@@ -367,7 +370,7 @@ def _staffing_importances(spark, root) -> DataFrame:
 
 def score_staffing_levels(spark: SparkSession, root: str) -> DataFrame:
     """Staffing level, confidence and class probabilities for every trainable day; written."""
-    path = _models_path(spark, "staffing")
+    path = _models_path(spark, "staffing", root)
     x = materialize(staffing_feature_matrix(spark, root), spark, "staffing_features")
     try:
         meta = M.load_json(spark, f"{path}/meta")
