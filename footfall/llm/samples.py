@@ -41,7 +41,8 @@ def fit_in_one_task(rows: DataFrame, fit: Callable[[pa.Array, np.ndarray], Any])
         model = fit(table["text"].combine_chunks(), table["label"].to_numpy())
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
-    return pickle.loads(rows.repartition(1).mapInArrow(work, "model binary").first()["model"])
+    row = rows.repartition(1).mapInArrow(work, "model binary").first()
+    return pickle.loads(row["model"]) if row else fit(pa.array([], pa.string()), np.empty(0, np.int64))
 
 
 def hash_of(text: str | None) -> int:
@@ -49,3 +50,21 @@ def hash_of(text: str | None) -> int:
     import xxhash
 
     return xxhash.xxh64_intdigest((text or "").encode("utf-8", "replace"), 7) >> 1
+
+
+def join_flag(docs: DataFrame, ids: DataFrame, column: str, most: int = 2_000_000) -> DataFrame:
+    """Add whether a document's doc_id is among ``ids`` (doc_id), without moving the texts if that can be helped.
+
+    The ids are broadcast if they are at most ``most`` (about 100 MB), else both sides are shuffled.
+    """
+    ids = ids.where("doc_id is not null").select("doc_id").distinct().withColumn(column, F.lit(True))
+    small = ids.limit(most + 1).count() <= most
+    return (docs.join(F.broadcast(ids) if small else ids, "doc_id", "left")
+            .withColumn(column, F.coalesce(column, F.lit(False))))
+
+
+def join_texts(pairs: DataFrame, docs: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """Add ``<key>_text``, the text of the document whose doc_id is in ``key``; broadcasts at most ``most`` pairs."""
+    small = pairs.limit(most + 1).count() <= most
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias(key), F.col("text").alias(f"{key}_text"))
+    return texts.join(F.broadcast(pairs) if small else pairs, key)

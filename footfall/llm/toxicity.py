@@ -137,3 +137,9 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return (with_toxicity(docs.select("doc_id", "text"), machine, "score")
             .select("doc_id", held_out.alias("held_out"), "score",
                     (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Keep the documents whose toxicity, learned from those of them that have labels, is under ``threshold``."""
+    scored = with_toxicity(docs.select(F.struct("*").alias("doc"), "text"), fit_toxicity(docs, labels), "score")
+    return scored.where(F.col("score") < threshold).select("doc.*")
