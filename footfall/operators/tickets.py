@@ -1,10 +1,9 @@
 """Ticket scans: cleaning, de-duplication and daily / hourly roll-ups.
 
-Scans are the only large fact. Every job here reduces them to venue-days as
-early as possible: one shuffle keyed by (venue_id, visit_date) both removes
-repeated scan_ids and feeds the daily aggregation, so no scan-level data
-crosses the network twice. A venue-day is small even for the busiest venue,
-so that key carries no skew.
+Scans are the only large fact. They cross the network once, keyed by all their
+own columns, to remove copies; what follows is summed per venue-day before the
+second exchange, so a busy venue-day, which grows with the data, never meets in
+one task as scans.
 """
 
 from __future__ import annotations
@@ -45,13 +44,11 @@ def clean_scans(scans: DataFrame, all_groups: bool = False, opening_hours: tuple
 def distinct_scans(clean: DataFrame) -> DataFrame:
     """Count each scan_id once.
 
-    Copies of a scan agree on venue and time, so hashing on (venue_id, visit_date)
-    co-locates them; the de-duplication and the daily roll-up that follows reuse
-    this single exchange. Copies are matched on every cleaned column, so rows that
+    Copies are matched on every cleaned column, which also spreads them evenly; rows that
     reuse a scan_id with different content (which well-formed exports never do)
     are kept apart and the result does not depend on which copy is met first.
     """
-    return clean.repartition("venue_id", "visit_date").dropDuplicates()
+    return clean.dropDuplicates()
 
 
 def daily_segment_counts(scans: DataFrame) -> DataFrame:

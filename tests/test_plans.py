@@ -1,5 +1,7 @@
 """Plan properties: results do not depend on input partitioning, and plans keep their intended shape."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from footfall.operators.tickets import daily_entrance
@@ -23,9 +25,13 @@ def test_entrance_ignores_input_order_and_partitioning(spark, odd):
     assert _rows(daily_entrance(scans)) == _rows(daily_entrance(shuffled))
 
 
-def test_entrance_plan_shuffles_scans_once(spark, sf001):
-    plan = _plan(tickets.entrance(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") <= 2
+def test_scans_are_never_gathered_by_venue_day(spark, sf001):
+    plan = _plan(tickets.entrance(spark, sf001)).split("== Initial Plan ==")[0]
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    by_scan = [k for k in keys if "scan_id" in k]
+    assert len(by_scan) == 1 and len(keys) <= 3
+    after_sums = plan[:plan.index(by_scan[0])]
+    assert "partial_sum" in after_sums
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
