@@ -49,9 +49,15 @@ def segment_code(col) -> Column:
     return expr
 
 
+def strict_number(col) -> Column:
+    """Text that is a decimal number, as a double; ``12d``, ``NaN`` and ``Infinity`` are text and give null."""
+    c = F.trim(_c(col))
+    return F.when(c.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
+
+
 def parse_count(col) -> Column:
     """Planning-sheet count cell: trimmed text read as a number, else null."""
-    return F.expr(f"try_cast(trim({_sql(col)}) as double)")
+    return strict_number(col)
 
 
 def scrub_number(col) -> Column:
@@ -93,8 +99,3 @@ def level_name(code_col) -> Column:
         expr = F.when(c == code, F.lit(name)) if expr is None else expr.when(c == code, F.lit(name))
     return expr
 
-
-def _sql(col) -> str:
-    if isinstance(col, str):
-        return f"`{col}`"
-    raise TypeError("parse_count takes a column name")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.constants import MONTH_COLUMNS
 from footfall.functions.calendar import days_in_month, weekday_factor
+from footfall.functions.parse import strict_number
 
 
 def unpivot_monthly(raw: DataFrame, first_year: int = 2020, last_year: int = 2025) -> DataFrame:
@@ -25,7 +26,7 @@ def unpivot_monthly(raw: DataFrame, first_year: int = 2020, last_year: int = 202
     def cell(c):
         v = F.regexp_replace(F.col(c), "[, ]", "")
         return F.when(F.col(c).isNull() | (v == ""), F.lit(None).cast("double")).otherwise(
-            F.coalesce(v.try_cast("double"), F.lit(0.0)))
+            F.coalesce(strict_number(v), F.lit(0.0)))
 
     months = F.explode(F.array(*[F.struct(F.lit(i + 1).alias("month"), cell(c).alias("value"))
                                  for i, c in enumerate(MONTH_COLUMNS)]))
@@ -117,12 +118,17 @@ def growth_momentum(long: DataFrame) -> DataFrame:
                     pct(F.col("value"), F.col("_m")).alias("momentum"))
 
 
-def expected_baseline(long: DataFrame, start: str, end: str) -> DataFrame:
-    """Expected daily venue visits per province and date from the monthly venue indicator."""
+def expected_baseline(long: DataFrame, start: str, end: str, carry_months: bool = False) -> DataFrame:
+    """Expected daily venue visits per province and date from the monthly venue indicator.
+
+    With ``carry_months``, months without a figure take the last known month's, spread over their own weekdays.
+    """
     provinces = long.select("province").distinct()
     spine = provinces.select("province", F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("cal_date"))
     v = long.where(F.col("indicator") == "venue_visits").select("province", "year", "month", F.col("value").alias("V"))
     d = F.col("cal_date")
     x = spine.join(v, (spine.province == v.province) & (F.year(d) == v.year) & (F.month(d) == v.month), "left")
+    if carry_months:
+        x = x.withColumn("V", F.last("V", ignorenulls=True).over(Window.partitionBy(spine.province).orderBy("cal_date")))
     return x.select(spine.province, "cal_date",
                     (F.col("V") / days_in_month(d) * weekday_factor(d)).alias("monthly_expected_baseline"))

@@ -44,6 +44,12 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, p, _ = _hadoop_fs(spark, path)
+    return fs.exists(p)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -56,9 +62,11 @@ class VersionedTable:
 
     Layout under ``path``: ``data/version=<n>/`` holds each version's rows and
     ``commits/<n>`` marks a complete version. Readers take the largest
-    committed version. Retention keeps ``keep`` committed versions (the current
-    one included) and deletes older ones, but only versions this object wrote
-    itself; versions left by earlier runs are never removed.
+    committed version. A marker is written aside with its tag and then renamed, so
+    it never appears without its tag. Only the newest ``keep`` versions (the current one
+    included) can be read, whichever run wrote them. Files of older versions are
+    deleted if this object wrote them itself; those of earlier runs are left to
+    the deployment.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 6):
@@ -74,7 +82,10 @@ class VersionedTable:
         return [st.getPath().getName() for st in fs.listStatus(p)]
 
     def versions(self) -> list[int]:
-        """Committed versions, ascending."""
+        """Committed versions that can be read, ascending."""
+        return self._committed()[-self.keep:]
+
+    def _committed(self) -> list[int]:
         return sorted(int(n) for n in self._list("commits") if n.isdigit())
 
     def current_version(self) -> int | None:
@@ -93,14 +104,22 @@ class VersionedTable:
         attempted = [int(n.split("=", 1)[1]) for n in self._list("data") if n.startswith("version=")]
         v = max([cur] + attempted) + 1
         df.write.mode("overwrite").parquet(f"{self.path}/data/version={v}")
-        fs, marker, jvm = _hadoop_fs(self.spark, f"{self.path}/commits/{v}")
-        out = fs.create(marker, True)
-        out.write(bytearray((tag if tag is not None else uuid.uuid4().hex).encode()))
-        out.close()
+        self._commit(v, tag if tag is not None else uuid.uuid4().hex)
         self._written.append(v)
         self._retain()
         return v
 
+    def _commit(self, version: int, tag: str) -> None:
+        """Make a written version current in one step."""
+        fs, aside, jvm = _hadoop_fs(self.spark, f"{self.path}/uncommitted/{version}-{uuid.uuid4().hex}")
+        out = fs.create(aside, False)
+        out.write(bytearray(tag.encode()))
+        out.close()
+        commits = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
+        fs.mkdirs(commits)
+        if not fs.rename(aside, jvm.org.apache.hadoop.fs.Path(commits, str(version))):
+            raise FileExistsError(f"version {version} of {self.path} was committed by another run")
+
     def current_tag(self) -> str | None:
         """Tag of the current version (for example the last applied batch), or None."""
         v = self.current_version()
@@ -114,7 +133,7 @@ class VersionedTable:
         return line
 
     def _retain(self) -> None:
-        committed = self.versions()
+        committed = self._committed()
         drop = committed[:-self.keep] if len(committed) > self.keep else []
         fs, _, jvm = _hadoop_fs(self.spark, self.path)
         for v in drop:

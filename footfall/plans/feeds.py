@@ -164,7 +164,8 @@ def monthly_expected_baseline(spark: SparkSession, root: str, start: str = DEFAU
     return IND.expected_baseline(indicators_long(spark, root), start, end)
 
 
-def indicator_features(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+def indicator_features(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                       carry_months: bool = False) -> DataFrame:
     """Monthly tourism features on every venue-day, carrying the last known value forward, else 0."""
     long = indicators_long(spark, root)
     venues = read_raw(spark, root, "venues").select("venue_id", "province")
@@ -174,7 +175,7 @@ def indicator_features(spark: SparkSession, root: str, start: str = DEFAULT_STAR
                                                "tourism_season_strength")
     br = IND.business_cultural_ratios(long).select("province", "year", "month", "venue_market_share")
     monthly = hs.join(br, ["province", "year", "month"], "full")
-    base = IND.expected_baseline(long, start, end)
+    base = IND.expected_baseline(long, start, end, carry_months)
     d = F.col("cal_date")
     x = (spine.withColumn("year", F.year(d)).withColumn("month", F.month(d))
          .join(F.broadcast(monthly), ["province", "year", "month"], "left")
@@ -185,9 +186,9 @@ def indicator_features(spark: SparkSession, root: str, start: str = DEFAULT_STAR
                     *[F.coalesce(F.last(c, ignorenulls=True).over(w), F.lit(0.0)).alias(c) for c in cols])
 
 
-def attach_indicator_features(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly tourism features attached to every venue-day."""
-    return indicator_features(spark, root)
+def attach_indicator_features(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Monthly tourism features attached to every venue-day from ``start`` to ``end``."""
+    return indicator_features(spark, root, start, end)
 
 
 def flatten_weather_forecasts(spark: SparkSession, root: str) -> DataFrame:

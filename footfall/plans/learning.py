@@ -10,7 +10,7 @@ from footfall.functions.calendar import calendar_features, weather_flags
 from footfall.operators import models as M
 from footfall.operators.series import lag_columns, same_weekday_columns, trailing_columns
 from footfall.operators.evaluate import regression_report
-from footfall.operators.store import materialize, write_table
+from footfall.operators.store import exists, materialize, write_table
 from footfall.operators.tickets import segments_long
 from footfall.plans import feeds
 from footfall.plans.modelling import anova_scores, staffing_days
@@ -144,6 +144,8 @@ def train_demand_models(spark: SparkSession, root: str, profile: str = "fast") -
     data = _demand_training(spark, root)
     models = fit_demand_models(spark, data, profile)
     M.save_models(models, _models_path(spark, "demand", root))
+    medians = data.where(F.col("split") == "train").agg(*[F.median(c).alias(c) for c in DEMAND_FEATURES]).first()
+    M.save_json(spark, {c: float(medians[c] or 0.0) for c in DEMAND_FEATURES}, _models_path(spark, "demand_fills", root))
     scored = materialize(score_with(models, data), spark, "demand_scored")
     regression_report(scored, ["venue_id", "target", "split"]).write.mode("overwrite").parquet(
         _models_path(spark, "demand_accuracy", root))
@@ -153,21 +155,24 @@ def train_demand_models(spark: SparkSession, root: str, profile: str = "fast") -
 def demand_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Per venue, target and split: rows, RMSE, MAE and R² of the saved demand models."""
     path = _models_path(spark, "demand_accuracy", root)
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not exists(spark, f"{path}/_SUCCESS"):
         train_demand_models(spark, root)
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def demand_fill_values(spark: SparkSession, root: str) -> dict[str, float]:
+    """Median of each demand feature over the training rows, saved with the models."""
+    path = _models_path(spark, "demand_fills", root)
+    if not exists(spark, f"{path}/_SUCCESS"):
+        train_demand_models(spark, root)
+    return M.load_json(spark, path)
 
 
 def _demand_models(spark, root, profile="fast"):
     path = _models_path(spark, "demand", root)
-    try:
-        spark.read.parquet(_models_path(spark, "demand_accuracy", root))
-        return M.load_models([t for _, t in TARGETS], path)
-    except Exception:
+    if not exists(spark, _models_path(spark, "demand_accuracy", root) + "/_SUCCESS"):
         train_demand_models(spark, root, profile)
-        return M.load_models([t for _, t in TARGETS], path)
+    return M.load_models([t for _, t in TARGETS], path)
 
 
 def score_demand_history(spark: SparkSession, root: str) -> DataFrame:
@@ -353,13 +358,10 @@ def train_staffing_model(spark: SparkSession, root: str, profile: str = "fast")
 
 def _staffing_importances(spark, root) -> DataFrame:
     path = _models_path(spark, "staffing", root)
-    try:
-        meta = M.load_json(spark, f"{path}/meta")
-        models = M.load_models([f"class_{c}" for c in meta["classes"]], path)
-    except Exception:
+    if not exists(spark, f"{path}/meta/_SUCCESS"):
         train_staffing(spark, root)
-        meta = M.load_json(spark, f"{path}/meta")
-        models = M.load_models([f"class_{c}" for c in meta["classes"]], path)
+    meta = M.load_json(spark, f"{path}/meta")
+    models = M.load_models([f"class_{c}" for c in meta["classes"]], path)
     totals: dict[str, float] = {}
     for m in models.values():
         for f, v in M.importances(m, meta["selected"]):
@@ -372,10 +374,10 @@ def score_staffing_levels(spark: SparkSession, root: str) -> DataFrame:
     """Staffing level, confidence and class probabilities for every trainable day; written."""
     path = _models_path(spark, "staffing", root)
     x = materialize(staffing_feature_matrix(spark, root), spark, "staffing_features")
-    try:
+    if exists(spark, f"{path}/meta/_SUCCESS"):
         meta = M.load_json(spark, f"{path}/meta")
         models = {c: m for c, m in zip(meta["classes"], M.load_models([f"class_{c}" for c in meta["classes"]], path).values())}
-    except Exception:
+    else:
         models, scaler, selected, _ = train_staffing(spark, root)
         meta = {"scaler": scaler}
     z = x.select(*[c for c in x.columns if c not in meta["scaler"]],

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from footfall.operators.encode import encode_categoricals
-from footfall.plans import learning, serving
+from footfall.plans import forecasts, learning, serving
 
 
 def test_aligned_requests_have_training_columns_in_order(spark, sf001):
@@ -44,3 +44,28 @@ def test_forecast_requests_take_the_latest_fetch(spark, sf001):
     j = r.join(newest, (r.venue_id == newest.venue_id) & (r.target_date == newest.forecast_date))
     assert j.where(F.col("submitted_at") != F.col("m")).count() == 0
     assert j.count() == r.count()
+
+
+def test_requests_take_indicators_of_their_own_date(spark, sf001):
+    dates = ["2024-06-03", "2025-06-02", "2025-06-08"]  # in history; a Monday and a Sunday after it
+    venue = spark.read.parquet(f"{sf001}/venues.parquet").agg(F.min("venue_id")).first()[0]
+    reqs = spark.createDataFrame([(venue, d) for d in dates], "venue_id bigint, d string").select(
+        "venue_id", F.to_date("d").alias("target_date"))
+    got = {str(r.target_date): r.monthly_expected_baseline for r in serving._request_indicators(spark, sf001, reqs).collect()
+           if r.venue_id == venue and str(r.target_date) in dates}
+    history = {str(r.cal_date): r.monthly_expected_baseline
+               for r in serving.feeds.attach_indicator_features(spark, sf001, "2024-06-03", "2025-04-30").where(
+                   F.col("venue_id") == venue).collect()}
+    assert got["2024-06-03"] == history["2024-06-03"]
+    # April's figure, spread over June's 30 days: the same as on the same weekday in April.
+    assert abs(got["2025-06-02"] - history["2025-04-07"]) < 1e-9 and abs(got["2025-06-08"] - history["2025-04-06"]) < 1e-9
+
+
+def test_what_if_forecast_answers_every_request(spark, sf001):
+    from footfall.operators import asof
+    out = serving.what_if_forecast(spark, sf001)
+    requests = forecasts.validated_requests(asof.distinct_requests(spark.read.parquet(f"{sf001}/scenario_requests.parquet")))
+    rows = out.groupBy("request_id").agg(F.count("*").alias("n"), F.count("point").alias("known"),
+                                         F.count_if(F.isnan("point") | (F.col("point") < 0)).alias("bad")).collect()
+    assert {r.request_id for r in rows} <= {r.request_id for r in requests.select("request_id").collect()}
+    assert rows and all(r.n == r.known == 7 and not r.bad for r in rows)
