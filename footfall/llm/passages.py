@@ -81,21 +81,27 @@ def window_keys(docs: DataFrame, words: int, functions: int) -> DataFrame:
 
 
 def shared_spans(shingles: np.ndarray, other: np.ndarray, width: int, similarity: float) -> list[dict]:
-    """Longest stretches of ``shingles`` of which at least ``similarity`` also occur in ``other``.
+    """Stretches of ``width`` shingles or more of which at least ``similarity`` also occur in ``other``.
 
-    A stretch starts and ends with a shared shingle, and its share of shared ones, counted from its
-    start, never falls below ``similarity`` for longer than a window.
+    A stretch starts and ends with a shared shingle. One with too few shared ones is cut at its longest gap
+    until its parts suffice or are too short, so a passage is found however changed the text around it is.
     """
-    shared = np.isin(shingles, other)
-    places = np.flatnonzero(shared)
-    spans = []
-    if len(places) < width * similarity:
-        return spans
-    breaks = np.flatnonzero(np.diff(places) > max(1, width * (1 - similarity)) + 1) + 1
-    for part in np.split(places, breaks):
-        total = part[-1] - part[0] + 1
-        if total >= width and len(part) >= similarity * total:
-            spans.append({"first_word": int(part[0]), "last_word": int(part[-1]) + SHINGLE - 1, "similarity": len(part) / total})
+    places, spans = np.flatnonzero(np.isin(shingles, other)), []
+    parts = [(0, len(places))]
+    while parts:
+        first, after = parts.pop()
+        if after - first < width * similarity:
+            continue
+        total, count = int(places[after - 1] - places[first]) + 1, after - first
+        if count >= similarity * total:
+            if total >= width:
+                spans.append({"first_word": int(places[first]), "last_word": int(places[after - 1]) + SHINGLE - 1,
+                              "similarity": count / total})
+            continue
+        gaps = np.diff(places[first:after])
+        middle = np.abs(np.arange(len(gaps)) - len(gaps) / 2)
+        cut = first + int((gaps - middle / (len(gaps) + 1)).argmax()) + 1
+        parts += (cut, after), (first, cut)
     return spans
 
 
@@ -119,7 +125,8 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
         found = []
         for row in range(len(left)):
             one, two = (runs_of(w.hashes(), w.row, SHINGLE)[0] for w in (Words(t.slice(row, 1), ALPHANUMERIC) for t in (left, right)))
-            found.append([shared_spans(one, two, width, similarity), shared_spans(two, one, width, similarity)])
+            spans = [shared_spans(one, two, width, similarity), shared_spans(two, one, width, similarity)]
+            found.append(spans if all(spans) else [[], []])  # not a passage if its shingles lie scattered in the other text
         return pa.array(found, pa.list_(pa.list_(SPAN)))
 
     both = join_texts(pairs, texts, "a").join(join_texts(pairs, texts, "b"), ["a", "b"])

@@ -154,6 +154,15 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert passages.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_a_passage_is_found_in_changed_surroundings():
+    import numpy as np
+    text = np.arange(400, dtype=np.uint64)
+    other = np.concatenate([text[:150:3], text[150:200], text[200:400:3]])
+    (span,) = passages.shared_spans(text, other, 46, 0.8)
+    assert 130 < span["first_word"] <= 150 and 203 <= span["last_word"] < 225 and span["similarity"] >= 0.8
+    assert passages.shared_spans(text, text[::3], 46, 0.8) == []
+
+
 def test_cross_entropy_prefers_the_target(spark):
     good, other = [prose(k % 5, 100) for k in range(40)], [prose(1000 + k % 5, 100) for k in range(40)]
     docs = table(spark, [*good, *other, *ODD])
