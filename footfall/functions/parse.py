@@ -99,3 +99,7 @@ def level_name(code_col) -> Column:
         expr = F.when(c == code, F.lit(name)) if expr is None else expr.when(c == code, F.lit(name))
     return expr
 
+
+def standard_name(col) -> Column:
+    """A column header in lower case, with every blank and slash as an underscore; nothing is trimmed."""
+    return F.translate(F.lower(_c(col)), " /", "__")

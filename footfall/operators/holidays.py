@@ -20,6 +20,19 @@ def _range(start: str, end: str):
     return F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
 
 
+def holiday_calendar(holidays: DataFrame) -> DataFrame:
+    """One row per holiday_id, named by its first name and region; copies of a record count once."""
+    first_region = F.get("subdivisions", F.lit(0))
+    flat = holidays.select(
+        "holiday_id", "country", F.col("kind").alias("holiday_type"),
+        F.coalesce(F.get("names", F.lit(0))["text"], F.lit("")).alias("holiday_name"),
+        parse_iso_date("start_date").alias("start_date"), parse_iso_date("end_date").alias("end_date"),
+        F.coalesce("nationwide", F.lit(False)).alias("nationwide"),
+        F.coalesce(first_region["code"], F.lit("")).alias("subdivision_code"),
+        F.coalesce(first_region["short_name"], F.lit("")).alias("subdivision_name"))
+    return flat.groupBy("holiday_id").agg(F.min(F.struct(*flat.columns[1:])).alias("h")).select("holiday_id", "h.*")
+
+
 def public_holiday_dates(holidays: DataFrame) -> DataFrame:
     """Distinct (country, holiday date): the start date of each Public record; end dates are ignored."""
     return (holidays.where(F.col("kind") == "Public")

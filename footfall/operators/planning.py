@@ -98,6 +98,18 @@ def latest_plan_per_day(clean: DataFrame) -> DataFrame:
     return _pick_one(clean, ascending=False)
 
 
+def value_in_first_file(col: str) -> Column:
+    """Aggregate: the value in the smallest source file, the smallest one known if that file has several."""
+    rank = F.struct(F.col("source_file").isNull().alias("no_file"), F.col("source_file").alias("file"),
+                    F.col(col).isNull().alias("no_value"), F.col(col).alias("value"))
+    return F.min(rank)["value"]
+
+
+def value_in_last_file(col: str) -> Column:
+    """Aggregate: the value in the greatest source file, the greatest one known if that file has several."""
+    return F.max(F.struct(F.col("source_file").alias("file"), F.col(col).alias("value")))["value"]
+
+
 def with_level_codes(df: DataFrame, col: str = "staffing_level") -> DataFrame:
     return df.withColumn("level_code", level_code(col))
 

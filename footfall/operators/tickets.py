@@ -17,22 +17,23 @@ from footfall.functions.parse import segment_code, text_date, text_hour, valid_t
 OPEN_HOURS = (10, 17)
 
 
-def clean_scans(scans: DataFrame, all_groups: bool = False, opening_hours: tuple[int, int] | None = OPEN_HOURS) -> DataFrame:
+def clean_scans(scans: DataFrame, all_groups: bool = False, opening_hours: tuple[int, int] | None = OPEN_HOURS,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep scans with a valid time (inside opening hours when given) and a known segment.
 
     Returns scan_id, venue_id, visit_date, hour, segment, visitors (null as 0).
-    With ``all_groups`` every visitor group is kept and ``segment`` may be null.
+    With ``all_groups`` every visitor group is kept and ``segment`` may be null. ``keep`` names further columns.
     """
     df = scans.select(
         "scan_id", "venue_id",
-        F.col("scan_time"), F.col("visitor_group"), F.col("visitors"),
+        F.col("scan_time"), F.col("visitor_group"), F.col("visitors"), *keep,
     ).where(valid_timestamp_text("scan_time"))
     df = df.select(
         "scan_id", "venue_id",
         text_date("scan_time").alias("visit_date"),
         text_hour("scan_time").alias("hour"),
         segment_code("visitor_group").alias("segment"),
-        F.coalesce(F.col("visitors"), F.lit(0)).cast("long").alias("visitors"),
+        F.coalesce(F.col("visitors"), F.lit(0)).cast("long").alias("visitors"), *keep,
     )
     if opening_hours is not None:
         df = df.where(F.col("hour").between(*opening_hours))

@@ -87,6 +87,11 @@ def foreign_holiday_flags(spark: SparkSession, root: str, start: str = DEFAULT_S
     return HO.foreign_holiday_flags(read_raw(spark, root, "holiday_periods"), start, end)
 
 
+def ingest_holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """One row per holiday record with name, type, dates, region and nationwide flag; written as the holiday calendar."""
+    return write_table(HO.holiday_calendar(read_raw(spark, root, "holiday_periods")), spark, "holiday_calendar")
+
+
 def holiday_region_list(spark: SparkSession, root: str) -> DataFrame:
     """School-holiday regions found in the calendar."""
     return HO.holiday_region_list(read_raw(spark, root, "holiday_periods"))

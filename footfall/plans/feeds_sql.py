@@ -153,6 +153,13 @@ SELECT cal_date, holiday_de, holiday_be, holiday_fr, holiday_it, holiday_gb,
        greatest(holiday_de, holiday_be, holiday_fr, holiday_it, holiday_gb) AS holiday_all
 FROM foreign_flags"""
 
+INGEST_HOLIDAY_CALENDAR_SQL = """
+SELECT DISTINCT holiday_id, country, kind AS holiday_type, coalesce(names[1].text, '') AS holiday_name,
+       CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) AS start_date, CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) AS end_date,
+       coalesce(nationwide, false) AS nationwide, coalesce(subdivisions[1].code, '') AS subdivision_code,
+       coalesce(subdivisions[1].short_name, '') AS subdivision_name
+FROM holiday_periods"""
+
 HOLIDAY_REGION_LIST_SQL = """
 WITH s AS (
   SELECT holiday_id, unnest(subdivisions) AS s FROM holiday_periods WHERE country = 'NL' AND kind = 'School'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.constants import SEGMENT_GROUPS, TOTAL_COLUMN
+from footfall.functions.parse import standard_name
 from footfall.operators import tickets as T
 from footfall.operators.series import lag_columns, same_weekday_columns, trailing_columns
 from footfall.operators.store import write_table
@@ -118,3 +119,12 @@ def approx_distinct_scans(spark: SparkSession, root: str) -> DataFrame:
 def approx_visit_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of visitors per scan by venue and segment."""
     return T.approx_visit_quantiles(read_raw(spark, root, "ticket_scans"))
+
+
+def export_header_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Standard column name of every visitor group in each ticket export, and whether another group would share it."""
+    headers = (read_raw(spark, root, "ticket_scans").where("visitor_group is not null")
+               .groupBy("source_file", F.col("visitor_group").alias("header")).agg(F.count("*").alias("scans"))
+               .withColumn("standard_name", standard_name("header")))
+    same = F.count("*").over(Window.partitionBy("source_file", "standard_name"))
+    return headers.select("source_file", "header", "standard_name", "scans", (same > 1).alias("collides"))

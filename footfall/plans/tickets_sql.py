@@ -171,3 +171,13 @@ SELECT venue_id, visit_date,
        sum(CASE WHEN hour = 16 THEN visitors ELSE 0 END) AS h16, sum(CASE WHEN hour = 17 THEN visitors ELSE 0 END) AS h17,
        sum(visitors) AS total
 FROM clean GROUP BY venue_id, visit_date"""
+
+EXPORT_HEADER_COLLISIONS_SQL = """
+WITH h AS (
+  SELECT source_file, visitor_group AS header, replace(replace(lower(visitor_group), ' ', '_'), '/', '_') AS standard_name,
+         count(*) AS scans
+  FROM ticket_scans WHERE visitor_group IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, EXISTS (SELECT 1 FROM h o WHERE o.source_file = h.source_file AND o.standard_name = h.standard_name
+                  AND o.header <> h.header) AS collides
+FROM h"""

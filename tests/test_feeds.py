@@ -26,6 +26,7 @@ CASES = [
     ("month_tourism_rank", ["province", "month"]),
     ("indicator_growth_momentum", ["indicator", "province", "year", "month"]),
     ("monthly_expected_baseline", ["province", "cal_date"]),
+    ("ingest_holiday_calendar", ["holiday_id"]),
     ("flatten_weather_forecasts", ["fetch_id", "forecast_date"]),
 ]
 

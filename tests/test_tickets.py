@@ -17,6 +17,7 @@ CASES = [
     ("hourly_visitor_profile", ["venue_id", "year", "weekday"]),
     ("ticket_quality_report", ["venue_id", "source_file"]),
     ("hourly_counts", ["venue_id", "visit_date"]),
+    ("export_header_collisions", ["source_file", "header"]),
 ]
 
 
