@@ -81,8 +81,3 @@ def weekday_factor(col) -> Column:
 
 def days_in_month(col) -> Column:
     return F.dayofmonth(F.last_day(_c(col)))
-
-
-def date_spine(start: str, end: str, name: str = "cal_date") -> Column:
-    """Every date from start to end inclusive, as an array to explode."""
-    return F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))

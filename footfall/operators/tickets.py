@@ -60,12 +60,6 @@ def daily_segment_counts(scans: DataFrame) -> DataFrame:
     return clean.groupBy("venue_id", "visit_date").agg(*aggs)
 
 
-def venue_day_spine(daily: DataFrame, date_col: str = "visit_date", key: str = "venue_id") -> DataFrame:
-    """Every date from each venue's first to its last date."""
-    bounds = daily.groupBy(key).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    return bounds.select(key, F.explode(F.sequence("_lo", "_hi")).alias(date_col))
-
-
 def fill_date_gaps(df: DataFrame, keys: list[str], date_col: str, value_cols: list[str], fill=0) -> DataFrame:
     """Add the missing dates between each series' first and last date, values set to ``fill``.
 

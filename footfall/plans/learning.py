@@ -45,10 +45,6 @@ FAMILY_NOTES = {
 TARGET_NAMES = {c: n for n, c in TARGETS}
 
 
-def family_of(feature: str) -> str:
-    return FAMILY.get(feature, "other")
-
-
 def demand_feature_table(spark: SparkSession, root: str, test_share: float = 0.2) -> DataFrame:
     """One row per venue, day and target with the target's history features and the day's features.
 
@@ -90,7 +86,7 @@ def demand_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The per-target demand feature table, with gaps filled as for training."""
     t = demand_feature_table(spark, root)
     return M.fill_forward_backward_median(t, DEMAND_FEATURES, ["venue_id", "target"], "visit_date",
-                                          F.col("split") == "train")
+                                          F.col("split") == "train", median_only=(*LAGS, *ROLLING))
 
 
 def _models_path(spark, kind, root):
@@ -267,13 +263,16 @@ def top_correlations(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return ranked.select(
         F.create_map(*[x for k, v in TARGET_NAMES.items() for x in (F.lit(k), F.lit(v))])[F.col("target")].alias("segment"),
         "feature", "correlation",
-        F.when(F.col("_hi") <= n, "positive").otherwise("negative").alias("direction"),
+        F.when(F.col("correlation") >= 0, "positive").otherwise("negative").alias("direction"),
         F.coalesce(fam[F.col("feature")], F.lit("other")).isin("lag", "rolling").alias("is_history"))
 
 
 # Staffing model ---------------------------------------------------------------------
 
-STAFFING_FEATURES = ["weekday", "is_weekend", "is_monday", "month", "is_summer", "good_weather", "bad_weather",
+STAFFING_CALENDAR = CALENDAR + ["day_of_year"]
+#: Demand forecasts of the day, and what is known of its events and season.
+OUTLOOK = [f"{c}_pred" for _, c in TARGETS] + ["has_event", "hotel_occupancy_index", "peak_season_flag"]
+STAFFING_FEATURES = [*STAFFING_CALENDAR, *OUTLOOK, "good_weather", "bad_weather",
                      "temp_mild", "temp_warm", "temp_hot", "rain_light", "rain_heavy", "mean_temp_c",
                      "precipitation_mm", "sunshine_hours", "any_holiday", "weekend_holiday", "crew_lag_1",
                      "crew_lag_7", "crew_lag_14", "crew_size_last_week", "crew_mode_7", "crew_stability_7",
@@ -282,15 +281,41 @@ STAFFING_FEATURES = ["weekday", "is_weekend", "is_monday", "month", "is_summer",
 
 
 def staffing_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Per trainable day: about thirty calendar, weather, holiday and staffing-history features, filled."""
+    """Per trainable day: calendar, weather, holiday, event, season, demand forecast and staffing-history features.
+
+    Missing values take the median of the training days.
+    """
+    x = materialize(staffing_feature_table(spark, root), spark, "staffing_features")
+    return x.fillna(staffing_fill_values(x))
+
+
+def staffing_fill_values(features: DataFrame) -> dict[str, float]:
+    """Median of each staffing feature over the training days, 0 for one without any value."""
+    medians = features.where("split = 'train'").agg(*[F.median(c).alias(c) for c in STAFFING_FEATURES]).first()
+    return {c: float(medians[c] or 0.0) for c in STAFFING_FEATURES}
+
+
+def peak_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """(venue_id, month, peak_season_flag) from the venue's province."""
+    ranks = feeds.month_tourism_rank(spark, root).select("province", "month", "peak_season_flag")
+    return read_raw(spark, root, "venues").select("venue_id", "province").join(ranks, "province").drop("province")
+
+
+def staffing_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The staffing features of every trainable day, before gaps are filled."""
     from footfall.operators import staffing as ST
-    d = staffing_days(spark, root)
+    from footfall.plans.forecasts import attach_demand_predictions
+    known = (attach_demand_predictions(spark, root).select("venue_id", F.col("visit_date").alias("plan_date"), *OUTLOOK[:len(TARGETS)])
+             .join(feeds.indicator_features(spark, root).select("venue_id", F.col("cal_date").alias("plan_date"), "hotel_occupancy_index"),
+                   ["venue_id", "plan_date"], "full"))
+    d = (staffing_days(spark, root).join(known, ["venue_id", "plan_date"], "left").withColumn("_month", F.month("plan_date"))
+         .join(peak_seasons(spark, root).withColumnRenamed("month", "_month"), ["venue_id", "_month"], "left"))
     cal = calendar_features("plan_date")
     flags = weather_flags("mean_temp_c", "precipitation_mm")
     hist = {**ST.staffing_lag_columns(), **ST.rolling_mode_stability_columns(),
             **ST.rolling_share_columns({"good_weather_share": "good_weather", "holiday_share": "any_holiday"})}
     x = d.select("venue_id", "plan_date", "split", "level_code",
-                 *[cal[c].cast("double").alias(c) for c in ("weekday", "is_weekend", "is_monday", "month", "is_summer")],
+                 *[cal[c].cast("double").alias(c) for c in STAFFING_CALENDAR], *[F.col(c).cast("double").alias(c) for c in OUTLOOK],
                  *[flags[c].cast("double").alias(c) for c in
                    ("bad_weather", "temp_mild", "temp_warm", "temp_hot", "rain_light", "rain_heavy")],
                  F.col("good_weather").cast("double").alias("good_weather"),
@@ -301,7 +326,7 @@ def staffing_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
                                                              "crew_stability_14", "good_weather_share_7",
                                                              "good_weather_share_14", "holiday_share_7", "holiday_share_14")],
                  ST.weekday_expanding_mean().alias("weekday_crew_avg"))
-    return M.fill_forward_backward_median(x, STAFFING_FEATURES, ["venue_id"], "plan_date", F.col("split") == "train")
+    return x.select("venue_id", "plan_date", "split", "level_code", *[F.col(c).cast("double").alias(c) for c in STAFFING_FEATURES])
 
 
 def _standardize(x: DataFrame, feats: list[str]):
@@ -313,8 +338,9 @@ def _standardize(x: DataFrame, feats: list[str]):
 
 
 def train_staffing(spark: SparkSession, root: str, profile: str = "fast", k: int = 20):
-    x = materialize(staffing_feature_matrix(spark, root), spark, "staffing_features")
-    z, scaler = _standardize(x, STAFFING_FEATURES)
+    x = materialize(staffing_feature_table(spark, root), spark, "staffing_features")
+    fills = staffing_fill_values(x)
+    z, scaler = _standardize(x.fillna(fills), STAFFING_FEATURES)
     scores = anova_scores(z.where(F.col("split") == "train").withColumn("_all", F.lit(1)), STAFFING_FEATURES,
                           k=k, keys=("_all",))
     selected = [r["feature"] for r in scores.where("selected").select("feature").collect()]
@@ -324,7 +350,7 @@ def train_staffing(spark: SparkSession, root: str, profile: str = "fast", k: int
     train.unpersist()
     path = _models_path(spark, "staffing", root)
     M.save_models({f"class_{c}": m for c, m in models.items()}, path)
-    M.save_json(spark, {"classes": classes, "scaler": scaler, "selected": selected}, f"{path}/meta")
+    M.save_json(spark, {"classes": classes, "scaler": scaler, "selected": selected, "fills": fills}, f"{path}/meta")
     return models, scaler, selected, z
 
 

@@ -48,15 +48,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    d = checkpoint_dir(spark)
-    if not d:
-        spark.sparkContext.setCheckpointDir(fallback)
-        d = spark.sparkContext.getCheckpointDir() or fallback
-    return d
-
-
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by jobs."""
     try:

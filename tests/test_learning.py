@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from footfall.plans import feeds, serving, tickets
 from footfall.plans import learning as L
 
 
@@ -32,3 +33,64 @@ def test_demand_features_never_use_same_day_counts(spark, sf001):
     first = t.where(F.col("lag_1").isNull()).groupBy("venue_id", "target").agg(F.min("visit_date").alias("d"))
     starts = t.groupBy("venue_id", "target").agg(F.min("visit_date").alias("d"))
     assert first.join(starts, ["venue_id", "target", "d"]).count() == starts.count()
+
+
+def test_missing_history_takes_the_training_median(spark):
+    rows = [("a", k, float(k) if k else None, None if k == 1 else 5.0, "train" if k < 4 else "test") for k in range(6)]
+    df = spark.createDataFrame(rows, "v string, d int, lag double, other double, split string")
+    got = {r.d: r for r in L.M.fill_forward_backward_median(df, ["lag", "other"], ["v"], "d", F.col("split") == "train", ("lag",)).collect()}
+    assert got[0].lag == 2 and got[1].other == 5
+
+
+def test_saved_models_score_and_explain(spark, sf01):
+    # The models that the first tests trained are read again.
+    scored = L.score_demand_history(spark, sf01)
+    days = tickets.entrance(spark, sf01)
+    assert scored.count() == 7 * days.count()
+    total = scored.where("target = 'total_visitors'").join(days, ["venue_id", "visit_date"])
+    assert total.where("actual <> total_visitors").count() == 0
+    families = L.importance_by_family(spark, sf01).groupBy("target").agg(F.sum("importance").alias("s")).collect()
+    assert len(families) == 7 and all(abs(r.s - 1) < 1e-6 for r in families)
+    top = L.top_feature_importances(spark, sf01, top_n=10)
+    assert top.groupBy("model").count().where("count > 10").count() == 0
+    assert top.where("model = 'staffing' and importance > 0").count() > 0
+    insights = L.segment_insights(spark, sf01).collect()
+    assert len(insights) == 7 and all(len(r.top_features) == 5 and len(r.top_families) == 3 for r in insights)
+
+
+def test_requests_get_a_forecast_and_a_staffing_level(spark, sf01):
+    got = serving.what_if_forecast(spark, sf01)
+    requests = spark.read.parquet(f"{sf01}/scenario_requests.parquet").select("request_id").distinct().count()
+    assert got.select("request_id").distinct().count() == requests
+    assert got.where("predicted_crew_size is null or point is null").count() == 0
+
+
+def test_staffing_features_hold_forecasts_and_season(spark, sf001):
+    x = L.staffing_feature_matrix(spark, sf001)
+    assert set(L.OUTLOOK) <= set(x.columns) and not [c for c in x.columns if c.endswith("_actual")]
+    assert x.where(" or ".join(f"{c} is null" for c in L.STAFFING_FEATURES)).count() == 0
+    days = tickets.entrance(spark, sf001).select("venue_id", F.date_add("visit_date", 7).alias("plan_date"), "total_visitors")
+    known = x.join(days, ["venue_id", "plan_date"]).where("plan_date < '2025-04-01'")
+    assert known.where("total_visitors_pred <> total_visitors").count() == 0 and known.count() > 0
+
+
+def test_correlations_are_signed(spark, sf001):
+    rows = L.top_correlations(spark, sf001).collect()
+    assert rows and all((r.correlation >= 0) == (r.direction == "positive") and abs(r.correlation) <= 1 + 1e-9 for r in rows)
+
+
+def test_indicator_features_cover_every_venue_day(spark, sf001):
+    x = feeds.attach_indicator_features(spark, sf001, "2024-01-01", "2024-01-31")
+    assert x.count() == 31 * spark.read.parquet(f"{sf001}/venues.parquet").count()
+    assert x.where("hotel_occupancy_index is null or monthly_expected_baseline is null").count() == 0
+
+
+def test_sketches_stay_near_exact_values(spark, sf001):
+    exact = (spark.read.parquet(f"{sf001}/ticket_scans.parquet").where("try_to_timestamp(scan_time, 'yyyy-MM-dd HH:mm:ss') is not null")
+             .groupBy("venue_id", F.trunc(F.substring("scan_time", 1, 10).cast("date"), "month").alias("month"))
+             .agg(F.count_distinct("scan_id").alias("exact"), F.count("*").alias("n")))
+    near = tickets.approx_distinct_scans(spark, sf001).join(exact, ["venue_id", "month"])
+    assert near.count() == exact.count()
+    assert near.where("n <> raw_rows or abs(distinct_scans - exact) > greatest(2, 0.05 * exact)").count() == 0
+    sizes = tickets.approx_visit_size_quantiles(spark, sf001)
+    assert sizes.where("q50 > q90 or q90 > q99 or n < 1").count() == 0 and sizes.count() > 0
