@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.constants import STAFFING_CLASSES, TARGETS
+from footfall.constants import STAFFING_CLASSES, STAFFING_MODEL_PROFILE, TARGETS
 from footfall.functions.calendar import calendar_features, weather_flags
 from footfall.operators import models as M
 from footfall.operators.series import lag_columns, same_weekday_columns, trailing_columns
@@ -337,7 +337,8 @@ def _standardize(x: DataFrame, feats: list[str]):
                     *[((F.col(c) - m) / s).alias(c) for c, (m, s) in scaler.items()]), scaler
 
 
-def train_staffing(spark: SparkSession, root: str, profile: str = "fast", k: int = 20):
+def train_staffing(spark: SparkSession, root: str, k: int = 20):
+    """Fit and save one boosted classifier per staffing level, with the scaler, the fills and the selected features."""
     x = materialize(staffing_feature_table(spark, root), spark, "staffing_features")
     fills = staffing_fill_values(x)
     z, scaler = _standardize(x.fillna(fills), STAFFING_FEATURES)
@@ -345,8 +346,10 @@ def train_staffing(spark: SparkSession, root: str, profile: str = "fast", k: int
                           k=k, keys=("_all",))
     selected = [r["feature"] for r in scores.where("selected").select("feature").collect()]
     classes = [c for c in range(2, 7)]
-    train = z.where(F.col("split") == "train").cache()
-    models = M.fit_one_vs_rest(train, selected, "level_code", classes, M.staffing_profile(profile))
+    # A few thousand short rows: one small partition for every 50,000 keeps the many boosting rounds short.
+    train = z.where(F.col("split") == "train").select("level_code", *selected)
+    train = train.coalesce(1 + train.count() // 50_000).cache()
+    models = M.fit_one_vs_rest(train, selected, "level_code", classes, STAFFING_MODEL_PROFILE)
     train.unpersist()
     path = _models_path(spark, "staffing", root)
     M.save_models({f"class_{c}": m for c, m in models.items()}, path)
@@ -366,9 +369,9 @@ def _score_staffing(models, z):
                     *[names[c] for c in sorted(names)])
 
 
-def train_staffing_model(spark: SparkSession, root: str, profile: str = "fast") -> DataFrame:
+def train_staffing_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the multiclass staffing classifier and report accuracy against the majority class."""
-    models, _, _, z = train_staffing(spark, root, profile)
+    models, _, _, z = train_staffing(spark, root)
     s = _score_staffing(models, z)
     maj = (z.where(F.col("split") == "train").groupBy("level_code").count()
            .orderBy(F.col("count").desc(), "level_code").first()["level_code"])
