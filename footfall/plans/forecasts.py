@@ -142,6 +142,7 @@ def history_gap_days(spark: SparkSession, root: str) -> DataFrame:
     return _recency(requests(spark, root).join(A.history_bounds(d), "venue_id", "left"))
 
 
+@A.once_per_day
 def _lags(d: DataFrame, r: DataFrame) -> DataFrame:
     probes = r.select("request_id", "venue_id",
                       *[A.clamp_probe(F.date_sub("target_date", k)).alias(f"asof_lag_{k}") for k in (1, 7, 14, 28)])
@@ -155,6 +156,7 @@ def asof_demand_lags(spark: SparkSession, root: str) -> DataFrame:
                                                          for k in (1, 7, 14, 28)])
 
 
+@A.once_per_day
 def _same_weekday(d: DataFrame, r: DataFrame) -> DataFrame:
     cols = []
     for k in (7, 14, 21, 28):
@@ -175,6 +177,7 @@ def asof_same_weekday(spark: SparkSession, root: str) -> DataFrame:
     return _same_weekday(*request_context(spark, root))
 
 
+@A.once_per_day
 def _rolling(d: DataFrame, r: DataFrame) -> DataFrame:
     long = A.segment_values(d).withColumnRenamed("_hd", "end")
     w = Window.partitionBy("venue_id", "segment").orderBy("end")
@@ -219,20 +222,21 @@ def error_ranges(spark: SparkSession, root: str) -> DataFrame:
     return _error_ranges(_points(d, r), _accuracy(d), r)
 
 
-def _cohorts(d: DataFrame, pts: DataFrame) -> DataFrame:
+@A.once_per_day
+def _cohorts(d: DataFrame, r: DataFrame) -> DataFrame:
     """Per request and low-tier segment: count, mean and sample std of comparable past days.
 
     Comparable days are the venue's history days before the request's date of the
     same day type (weekend or weekday), narrowed to the request's month when at
     least five remain. Day-type totals come from running sums on the gap-free
     history looked up at one date (an equi-join); month cohorts join on
-    (venue, day type, month), a fan-out bounded by the years of history.
+    (venue, day type, month) once for each venue and date asked for.
     """
     long = A.segment_values(d).withColumnRenamed("_hd", "hd").where(F.col("segment").isin("PO", "VO", "Extern"))
     long = long.withColumn("we", (F.weekday("hd") >= 5).cast("int")).withColumn("value", F.col("value").cast("double"))
-    pts = pts.withColumn("we", (F.weekday("target_date") >= 5).cast("int"))
-    pts = pts.where(F.col("segment").isin("PO", "VO", "Extern") & F.col("p").isNotNull())
-    mj = (pts.select("request_id", "venue_id", "segment", "we", "target_date", F.month("target_date").alias("m"))
+    asked = r.select("*", (F.weekday("target_date") >= 5).cast("int").alias("we"),
+                     F.explode(F.array(F.lit("PO"), F.lit("VO"), F.lit("Extern"))).alias("segment"))
+    mj = (asked.select("request_id", "venue_id", "segment", "we", "target_date", F.month("target_date").alias("m"))
           .join(long.withColumn("m", F.month("hd")), ["venue_id", "segment", "we", "m"])
           .where(F.col("hd") < F.col("target_date"))
           .groupBy("request_id", "segment")
@@ -240,14 +244,13 @@ def _cohorts(d: DataFrame, pts: DataFrame) -> DataFrame:
     w = Window.partitionBy("venue_id", "segment", "we").orderBy("hd").rowsBetween(Window.unboundedPreceding, 0)
     run = long.select("venue_id", "segment", "we", "hd", F.count(F.lit(1)).over(w).alias("tn"),
                       F.sum("value").over(w).alias("ts"), F.sum(F.col("value") * F.col("value")).over(w).alias("tss"))
-    wk = pts.join(A.history_bounds(d), "venue_id")
     # Latest history date of the request's day type on or before the day before the request.
     probe = F.least(F.date_sub("target_date", 1), F.col("last_date"))
     wd = F.weekday(probe)
     step = F.when(F.col("we") == 1, F.when(wd >= 5, 0).otherwise(wd + 1)).otherwise(
         F.when(wd == 5, 1).when(wd == 6, 2).otherwise(0))
     hd = F.date_sub(probe, step.cast("int"))
-    wk = wk.select("request_id", "venue_id", "segment", "we", F.when(hd >= F.col("first_date"), hd).alias("hd"))
+    wk = asked.select("request_id", "venue_id", "segment", "we", F.when(hd >= F.col("first_date"), hd).alias("hd"))
     tj = wk.join(run, ["venue_id", "segment", "we", "hd"], "left")
     var = F.when(F.col("tn") > 1, (F.col("tss") - F.col("ts") * F.col("ts") / F.col("tn")) / (F.col("tn") - 1))
     tj = tj.select("request_id", "segment", "tn", (F.col("ts") / F.col("tn")).alias("tmean"),
@@ -260,16 +263,17 @@ def _cohorts(d: DataFrame, pts: DataFrame) -> DataFrame:
                     F.coalesce(F.when(use_m, F.col("mstd")).otherwise(F.col("tstd")), F.lit(0.0)).alias("c_std"))
 
 
-def _cohort_blend(d, pts, acc) -> DataFrame:
-    return R.cohort_blend(pts, acc.select("venue_id", "target", "r2"), _cohorts(d, pts))
+def _cohort_blend(d, r, pts, acc) -> DataFrame:
+    return R.cohort_blend(pts, acc.select("venue_id", "target", "r2"), _cohorts(d, r))
 
 
 def cohort_blend(spark: SparkSession, root: str) -> DataFrame:
     """Low-confidence segment forecasts blended with the mean of comparable past days."""
     d, r = request_context(spark, root)
-    return _cohort_blend(d, _points(d, r), _accuracy(d))
+    return _cohort_blend(d, r, _points(d, r), _accuracy(d))
 
 
+@A.once_per_day
 def _weekday_month_medians(d: DataFrame, r: DataFrame) -> DataFrame:
     """Median count per request and segment over the venue's earlier days on the same weekday and month."""
     long = A.segment_values(d).withColumnRenamed("_hd", "hd")
@@ -284,7 +288,7 @@ def _weekday_month_medians(d: DataFrame, r: DataFrame) -> DataFrame:
 def _final_ranges(spark, d, r) -> tuple[DataFrame, DataFrame]:
     pts = materialize(_points(d, r), spark, "request_points")
     acc = materialize(_accuracy(d), spark, "holdout_accuracy")
-    ranges = _error_ranges(pts, acc, r).unionByName(_cohort_blend(d, pts, acc))
+    ranges = _error_ranges(pts, acc, r).unionByName(_cohort_blend(d, r, pts, acc))
     return R.low_forecast_fallback(ranges, _weekday_month_medians(d, r)), acc
 
 

@@ -232,7 +232,8 @@ def _history_features(days: DataFrame) -> DataFrame:
     return days.select("venue_id", "plan_date", "level_code", *cols)
 
 
-def staffing_recent(reqs: DataFrame, days: DataFrame) -> DataFrame:
+@A.once_per_day
+def staffing_recent(days: DataFrame, reqs: DataFrame) -> DataFrame:
     """Staffing-history features from the venue's latest trainable day before the request on its weekday.
 
     Each (venue, weekday) series of trainable days is laid on a weekly grid that
@@ -275,15 +276,16 @@ def staffing_recent(reqs: DataFrame, days: DataFrame) -> DataFrame:
 def staffing_history_recent(spark: SparkSession, root: str) -> DataFrame:
     """Staffing-history features for each request from the venue's most recent same-weekday trainable day."""
     reqs = A.distinct_requests(read_raw(spark, root, "scenario_requests"))
-    return staffing_recent(reqs, staffing_days(spark, root))
+    return staffing_recent(staffing_days(spark, root), reqs)
 
 
-def staffing_cohort(reqs: DataFrame, days: DataFrame) -> DataFrame:
+@A.once_per_day
+def staffing_cohort(days: DataFrame, reqs: DataFrame) -> DataFrame:
     """Staffing-history features from a cohort of comparable earlier trainable days.
 
     Cohorts: same weekday and month (if at least 3 days), else same weekday (if at
     least 10), else same month. Requests join history on (venue, weekday) and
-    (venue, month); the fan-out per request is bounded by the years of history.
+    (venue, month) once for each venue and date asked for.
     """
     r = reqs.select("request_id", "venue_id", "target_date", F.weekday("target_date").alias("wd"),
                     F.month("target_date").alias("m"))
@@ -321,4 +323,4 @@ def staffing_cohort(reqs: DataFrame, days: DataFrame) -> DataFrame:
 def staffing_history_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Staffing-history features for each request from comparable past days, used when history is stale."""
     reqs = A.distinct_requests(read_raw(spark, root, "scenario_requests"))
-    return staffing_cohort(reqs, staffing_days(spark, root))
+    return staffing_cohort(staffing_days(spark, root), reqs)

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from footfall.operators import asof
 from footfall.operators.tickets import daily_entrance
 from footfall.plans import forecasts, tickets
 from tests.oracle import rows_of
@@ -39,3 +40,17 @@ def test_request_lookups_use_equi_joins(spark, sf001):
     for job in (forecasts.asof_demand_lags, forecasts.asof_rolling_window, forecasts.low_forecast_fallback):
         plan = _plan(job(spark, sf001))
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, job.__name__
+
+
+def test_requests_for_one_day_are_answered_once(spark):
+    reqs = spark.createDataFrame([(k, "a" if k % 3 else None, k % 2) for k in range(1, 13)], "request_id int, venue_id string, target_date int")
+    asked = []
+
+    @asof.once_per_day
+    def answer(history, requests):
+        asked.extend(requests.collect())
+        return requests.select("request_id", F.concat_ws("-", "venue_id", "target_date").alias("day"), F.explode(F.array(F.lit(1), F.lit(2))))
+
+    got = answer(None, reqs).collect()
+    assert len(asked) == 4 and len(got) == 24
+    assert all(r.day == ("a-" if r.request_id % 3 else "") + str(r.request_id % 2) for r in got)
