@@ -4,13 +4,13 @@ A document is read as a sequence of hashed five-word shingles. For each of a few
 shingle with the smallest value splits the sequence into a left and a right part, those split again, and
 so on: a Cartesian tree. Every part that is long enough for a passage is a compact window, which stands
 for all passages in it that hold its smallest shingle. Two copies of a passage have the same smallest
-shingle, so their windows meet; each window is also keyed by the shingle some way before or after, which
-keeps texts apart that only share a short line.
+shingle, so their windows meet; each window is also keyed by the next smallest shingle within half a
+passage before or after, which keeps texts apart that only share a few words. As neither depends on a
+distance, words may be changed, inserted or deleted between the two.
 
 Within each key, documents are compared with the first and the last of the key's documents, never with
-all others, so that a passage in very many documents costs one or two comparisons for each. The compared
-documents are then verified in full: a passage is a stretch of which the given share of shingles, and at
-least the given number of words, also stands in the other document.
+all others, so that a passage in very many documents costs one or two comparisons for each. The compared documents are verified in full: a passage is a stretch of which the given share
+of shingles, and at least the given number of words, also stands in the other document.
 
 Letters A-Z are lower-cased. Null texts have no words; rows without a doc_id are not compared.
 """
@@ -34,14 +34,15 @@ SPAN = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("simil
 SPANS = "array<struct<first_word: bigint, last_word: bigint, similarity: double>>"
 
 
-def smallest_shingles(hashes: np.ndarray, width: int, seed: int) -> list[int]:
-    """Places of the smallest shingle of each compact window of at least ``width`` shingles.
+def smallest_shingles(hashes: np.ndarray, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the smallest shingle of each compact window of at least ``width`` shingles, and all shingles' values.
 
     Equal shingles are told apart by their places, in random order, so that repetitive texts don't make
     the tree deep.
     """
     place = mixed(np.arange(len(hashes), dtype=np.uint64) + np.uint64(seed)) >> np.uint64(40)
-    order = (mixed(hashes ^ np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)) & np.uint64(2**64 - 2**24)) | place
+    value = mixed(hashes ^ np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)) & np.uint64(2**64 - 2**24)
+    order = value | place
     found, parts = [], [(0, len(hashes))]
     while parts:
         first, after = parts.pop()
@@ -49,35 +50,39 @@ def smallest_shingles(hashes: np.ndarray, width: int, seed: int) -> list[int]:
             at = first + int(order[first:after].argmin())
             found.append(at)
             parts += (first, at), (at + 1, after)
-    return found
+    return np.array(found, np.int64), value
 
 
 def window_keys(docs: DataFrame, words: int, functions: int) -> DataFrame:
-    """(key, doc_id): each document's compact windows, keyed by smallest shingle and one neighbour on either side."""
+    """(key, doc_id, at): each document's compact windows, keyed by smallest shingle, at word ``at``, and the next on either side."""
     width = words - SHINGLE + 1
-    aside = max(1, (width - 1) // 2 - 4)
+    half = max(1, (width - 1) // 2 - 2)
+    aside = np.arange(half)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in portions(batch["text"]):
-                found, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                found, ids, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
                 text = Words(part, ALPHANUMERIC)
                 shingles, first = runs_of(text.hashes(), text.row, SHINGLE)
                 bounds = np.searchsorted(first, text.bounds)
                 for row, doc in enumerate(batch["doc_id"].slice(at, len(part)).to_pylist()):
                     own = shingles[bounds[row]:bounds[row + 1]]
-                    places = np.unique([p for f in range(functions) for p in smallest_shingles(own, width, f + 1)]).astype(np.int64)
-                    for shift in (-aside, aside):
-                        inside = places[(places + shift >= 0) & (places + shift < len(own))]
-                        found.append(np.unique(mixed(own[inside] + np.uint64(shift % 97) * own[inside + shift])))
-                        ids.append(np.full(len(found[-1]), doc, np.int64))
+                    for f in range(functions if len(own) >= width else 0):
+                        smallest, value = smallest_shingles(own, width, f + 1)
+                        for start in (-half, 1):
+                            inside = smallest[(smallest + start >= 0) & (smallest + start + half <= len(own))]
+                            beside = value[inside[:, None] + (start + aside)].min(axis=1)
+                            found.append(mixed(own[inside] + np.uint64(start + half + 1) * beside))
+                            ids.append(np.full(len(inside), doc, np.int64))
+                            places.append(inside)
                 at += len(part)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))],
-                                                 ["key", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids)),
+                                                  pa.array(np.concatenate(places))], ["key", "doc_id", "at"])
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(keys, "key bigint, doc_id bigint"))
+            .mapInArrow(keys, "key bigint, doc_id bigint, at bigint"))
 
 
 def shared_spans(shingles: np.ndarray, other: np.ndarray, width: int, similarity: float) -> list[dict]:
@@ -105,22 +110,19 @@ def shared_spans(shingles: np.ndarray, other: np.ndarray, width: int, similarity
     return spans
 
 
-def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, functions: int = 3) -> DataFrame:
-    """(doc_id, other_id, first_word, last_word, similarity): passages of ``words`` or more that another document has.
+def ends_of(keys: DataFrame) -> DataFrame:
+    """(key, a, b): first and last document of each key that several documents have."""
+    return keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
 
-    Word positions count from 0. At similarity 0.8, three hash functions miss one passage of minimal
-    length in a hundred; longer and exact ones have more windows or none that differ.
-    """
-    spark, width = docs.sparkSession, words - SHINGLE + 1
-    keys = window_keys(docs, words, functions)
-    ends = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    ends = materialize(ends, spark, "shared-windows")
-    pairs = (keys.join(ends, "key").select("doc_id", F.explode(F.array("a", "b")).alias("other_id"))
-             .where("doc_id <> other_id").select(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b"))
-             .distinct())
-    pairs = materialize(pairs, spark, "compared-documents")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
+def pairs_with_ends(keys: DataFrame) -> DataFrame:
+    """(a, b): each document of ``keys`` (doc_id, a, b) with the first and the last one of its keys."""
+    return (keys.select("doc_id", F.explode(F.array("a", "b")).alias("other_id")).where("doc_id <> other_id")
+            .select(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b")).distinct())
+
+
+def passages_of_pairs(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The passages of ``width`` shingles or more that the documents of each pair (a, b) share, from both sides."""
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for row in range(len(left)):
@@ -136,6 +138,20 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
     return spans.select(sides.alias("s")).select("s.doc_id", "s.other_id", F.explode("s.spans").alias("p")).select("doc_id", "other_id", "p.*")
 
 
+def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8, functions: int = 4) -> DataFrame:
+    """(doc_id, other_id, first_word, last_word, similarity): passages of ``words`` or more that another document has.
+
+    Word positions count from 0. With four hash functions, about one in a hundred passages of minimal
+    length is missed if a word of it is replaced, inserted or deleted; longer ones have more windows.
+    """
+    spark, width = docs.sparkSession, words - SHINGLE + 1
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    keys = materialize(window_keys(docs, words, functions), spark, "window-keys")
+    shared = materialize(keys.join(materialize(ends_of(keys), spark, "shared-windows"), "key"), spark, "shared-window-keys")
+    pairs = materialize(pairs_with_ends(shared), spark, "compared-documents")
+    return passages_of_pairs(pairs, texts, width, similarity)
+
+
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of 50 words or more that documents share."""
     return repeated_passages(read_raw(spark, root, "documents"))

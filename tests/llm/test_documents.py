@@ -154,6 +154,18 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert passages.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_passages_with_inserted_and_deleted_words_are_found(spark):
+    texts = []
+    for k in range(200):
+        passage = [f"p{k}x{j}" for j in range(51)]
+        at = 15 + k % 20
+        edited = passage[:at] + (["more"] if k % 2 else []) + passage[at + 1 - k % 2:]
+        texts += [" ".join([f"{side}{k}x{j}" for j in range(60)] + part + [f"{side}{k}y{j}" for j in range(60)])
+                  for side, part in (("a", passage), ("b", edited))]
+    found = {r.doc_id // 2 for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert len(found) >= 196
+
+
 def test_a_passage_is_found_in_changed_surroundings():
     import numpy as np
     text = np.arange(400, dtype=np.uint64)
