@@ -9,7 +9,11 @@ passage before or after, which keeps texts apart that only share a few words. As
 distance, words may be changed, inserted or deleted between the two.
 
 Within each key, documents are compared with the first and the last of the key's documents, never with
-all others, so that a passage in very many documents costs one or two comparisons for each. The compared documents are verified in full: a passage is a stretch of which the given share
+all others, so that a passage in very many documents costs one or two comparisons for each. A key can
+stand for a common line, though, inside different passages. Where a document of a key shares no passage
+with the first or last one, the key's documents are keyed anew by all that stands around the line: every
+run as long as a passage, so that word for word copies always meet, and every run of the length that a
+few changed words leave whole. The compared documents are verified in full: a passage is a stretch of which the given share
 of shingles, and at least the given number of words, also stands in the other document.
 
 Letters A-Z are lower-cased. Null texts have no words; rows without a doc_id are not compared.
@@ -30,6 +34,8 @@ from footfall.operators.store import materialize
 from footfall.sources.raw import read_raw
 
 SHINGLE = 5
+#: Words in a row that a passage with a fifth of its shingles changed still shares with its copy.
+UNCHANGED = 15
 SPAN = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("similarity", pa.float64())])
 SPANS = "array<struct<first_word: bigint, last_word: bigint, similarity: double>>"
 
@@ -85,6 +91,29 @@ def window_keys(docs: DataFrame, words: int, functions: int) -> DataFrame:
             .mapInArrow(keys, "key bigint, doc_id bigint, at bigint"))
 
 
+def surrounding_keys(places: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(key, doc_id): hashes of the passages that hold a place of ``places`` (doc_id, at), and of shorter runs in them."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, doc in enumerate(batch["doc_id"].to_pylist()):
+                text = Words(batch["doc_id_text"].slice(row, 1), ALPHANUMERIC)
+                hashes, at = text.hashes(), np.array(batch["places"][row].as_py())
+                found = []
+                for length in (words, UNCHANGED):
+                    runs = runs_of(hashes, text.row, length)[0]
+                    steps = np.zeros(len(hashes) + 1, np.int64)
+                    np.add.at(steps, np.maximum(at + SHINGLE - words, 0), 1)
+                    np.add.at(steps, np.minimum(at + words - length + 1, len(hashes)), -1)
+                    found.append(runs[np.cumsum(steps)[:len(runs)] > 0])
+                part = np.unique(np.concatenate(found))
+                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(np.full(len(part), doc, np.int64))],
+                                                 ["key", "doc_id"])
+
+    by_doc = places.groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    return join_texts(by_doc, texts, "doc_id").mapInArrow(keys, "key bigint, doc_id bigint")
+
+
 def shared_spans(shingles: np.ndarray, other: np.ndarray, width: int, similarity: float) -> list[dict]:
     """Stretches of ``width`` shingles or more of which at least ``similarity`` also occur in ``other``.
 
@@ -149,7 +178,17 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8,
     keys = materialize(window_keys(docs, words, functions), spark, "window-keys")
     shared = materialize(keys.join(materialize(ends_of(keys), spark, "shared-windows"), "key"), spark, "shared-window-keys")
     pairs = materialize(pairs_with_ends(shared), spark, "compared-documents")
-    return passages_of_pairs(pairs, texts, width, similarity)
+    found = materialize(passages_of_pairs(pairs, texts, width, similarity), spark, "passages")
+
+    # Up to three documents have all been compared with each other.
+    crowded = shared.join(shared.groupBy("key").count().where("count > 3"), "key").select("key", "doc_id", "at")
+    covered = found.select(F.col("doc_id").alias("of"), "first_word", "last_word").distinct()
+    alone = crowded.join(covered, (F.col("doc_id") == F.col("of")) & F.col("at").between(
+        F.col("first_word"), F.col("last_word") - SHINGLE + 1), "left_anti").select("key").distinct()
+    split = materialize(surrounding_keys(crowded.join(alone, "key"), texts, words), spark, "surrounding-keys")
+    more = pairs_with_ends(split.join(ends_of(split), "key")).join(pairs, ["a", "b"], "left_anti")
+    more = materialize(more, spark, "more-compared-documents")
+    return found.union(passages_of_pairs(more, texts, width, similarity))
 
 
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -154,6 +154,19 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert passages.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_a_passage_around_a_common_line_is_found(spark):
+    def some(name, n):
+        return " ".join(f"{name}x{j}" for j in range(n))
+
+    texts = []
+    for k in range(60):  # the third and fourth document also share five words on either side of the line
+        for d in range(6):
+            near = f"both{k}" if d in (2, 3) else f"own{k}d{d}"
+            texts.append(" ".join([some(f"a{k}d{d}", 60), some(near + "l", 5), some(f"line{k}", 40), some(near + "r", 5), some(f"b{k}d{d}", 60)]))
+    got = {(r.doc_id, r.other_id) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert got == {pair for k in range(2, 360, 6) for pair in ((k, k + 1), (k + 1, k))}
+
+
 def test_passages_with_inserted_and_deleted_words_are_found(spark):
     texts = []
     for k in range(200):
