@@ -29,8 +29,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents of small sources up to twice; every document stays at least once."""
-    return mix_sources(docs, max_epochs=2).select("doc.*")
+    """Repeat documents of small sources up to twice, in the order of the mixture; every document stays at least once."""
+    return mix_sources(docs, max_epochs=2).orderBy("due", "turn").select("doc.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

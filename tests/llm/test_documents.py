@@ -127,6 +127,12 @@ def test_mixture_repeats_small_sources_and_keeps_all(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_come_in_the_order_of_the_mixture(spark):
+    docs = table(spark, [prose(k, 30) for k in range(200)]).withColumn("source", F.when(F.col("doc_id") < 40, "small").otherwise("large"))
+    mixture = sorted(mixing.mix_sources(docs, max_epochs=2).select("doc.doc_id", "due", "turn").collect(), key=lambda r: (r.due, r.turn))
+    assert [r.doc_id for r in corpus_pipeline.mixed_sources(spark, docs, "").collect()] == [r.doc_id for r in mixture]
+
+
 def test_order_minhash_sees_order_repeats_and_edits(spark):
     w = prose(4, 500).split()
     pairs = [(None, ""), ("", "a"), ("a b", "a b"), (" ".join(w), " ".join(w[250:] + w[:250])), (" ".join(w), " ".join(sorted(w))),
