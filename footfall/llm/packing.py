@@ -15,7 +15,6 @@ without an id; an empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,7 @@ from footfall.sources.raw import read_raw
 
 #: Tokens of leftovers that are packed together.
 GROUP_TOKENS = 1 << 22
-PIECE = "start bigint, doc_tokens bigint, ids array<int>, ids_crc32 bigint"
+PIECE = "start bigint, doc_tokens bigint, ids binary"
 
 
 class FreePlaces:
@@ -109,10 +108,9 @@ def _powers_of_two(parts: list[tuple[int, int, int]], used: int) -> list[list[tu
     return cut
 
 
-def _tokenised(kind: pa.DataType, vocabulary, length: int, end_id: int):
+def _tokenised(vocabulary, length: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode
-        end = np.array([end_id], "<u4")
+        encode, end = encoder(vocabulary.value).encode, np.array([end_id], "<u4")
         for batch in batches:
             at = 0
             for texts in portions(batch["text"], 8 << 20):
@@ -123,65 +121,50 @@ def _tokenised(kind: pa.DataType, vocabulary, length: int, end_id: int):
                         rows.append(row)
                         starts.append(start)
                         totals.append(len(own))
-                        ids.append(own[start:start + length])
+                        ids.append(own[start:start + length].tobytes())
                 at += len(texts)
-                for k in range(0, len(rows), 4096):
-                    part = slice(k, k + 4096)
-                    yield _pieces(batch["doc_id"].take(pa.array(rows[part])), starts[part], totals[part], ids[part], kind)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(
+                    totals, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "start", "doc_tokens", "ids"])
 
     return cut
 
 
-def _pieces(doc_id: pa.Array, start: list[int], doc_tokens: list[int], ids: list[np.ndarray], kind: pa.DataType,
-            **more: list[int]) -> pa.RecordBatch:
-    offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)]).astype(np.int32)
-    values = np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int32)
-    columns = {"doc_id": doc_id.cast(kind), "start": pa.array(start, pa.int64()), "doc_tokens": pa.array(doc_tokens, pa.int64()),
-               "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
-               "ids_crc32": pa.array([zlib.crc32(np.ascontiguousarray(i, "<u4")) for i in ids], pa.int64())}
-    return pa.RecordBatch.from_pydict(columns | {k: pa.array(v, pa.int64()) for k, v in more.items()})
-
-
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1,
                    group_tokens: int = GROUP_TOKENS) -> DataFrame:
     """Pieces of all ``docs`` (doc_id, text) and their places in sequences of at most ``length`` tokens.
 
     ``vocabulary`` is the content of a tokenizer file. One row per piece: doc_id, ``start`` in its
-    document, ``doc_tokens`` of that document with its end token, ``ids``, their CRC-32 (as little-endian
-    32-bit integers), ``sequence_id`` and ``offset`` there. Each token is in exactly one piece.
+    document, ``doc_tokens`` of that document with its end token, ``ids`` (little-endian, 32 bits each),
+    ``sequence_id`` and ``offset`` there. Each token is in exactly one piece.
     """
-    from pyspark.sql.pandas.types import to_arrow_type
-
     spark = docs.sparkSession
-    id_type = docs.schema["doc_id"].dataType
-    kind = to_arrow_type(id_type)
     shared = spark.sparkContext.broadcast(vocabulary)
-    schema = f"doc_id {id_type.simpleString()}, {PIECE}"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECE}"
     pieces = materialize(docs.select("doc_id", F.col("text").cast("string").alias("text"))
-                         .mapInArrow(_tokenised(kind, shared, length, end_id), schema), spark, "token-pieces")
-    whole = (pieces.where(F.size("ids") == length)
+                         .mapInArrow(_tokenised(shared, length, end_id), schema), spark, "token-pieces")
+    size = F.octet_length("ids") / 4
+    whole = (pieces.where(size == length)
              .select("*", (F.monotonically_increasing_id() * 2).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")))
-    rest = pieces.where(F.size("ids") < length)
-    tokens = rest.agg(F.sum(F.size("ids"))).first()[0] or 0
+    rest = pieces.where(size < length)
+    tokens = int(rest.agg(F.sum(size)).first()[0] or 0)
     group = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(-(-tokens // group_tokens) or 1))
 
     def pack(key: tuple, group: pa.Table) -> pa.Table:
-        order = np.lexsort((group["start"].to_numpy(), group["ids_crc32"].to_numpy()))  # whatever order the rows arrive in
-        group = group.take(pa.array(order)).combine_chunks()
-        ids = group["ids"].combine_chunks()
-        bounds, values = ids.offsets.to_numpy(), ids.values.to_numpy()
-        placed = [(piece, a, b, number) for number, s in enumerate(pack_pieces(np.diff(bounds).tolist(), length)) for piece, a, b in s]
-        rows = pa.array([p for p, *_ in placed])
-        offset, last, used = [], -1, 0
-        for _, a, b, number in placed:
-            used = used if number == last else 0
-            offset.append(used)
-            used, last = used + b - a, number
-        first = group["start"].to_numpy()
-        return pa.Table.from_batches([_pieces(
-            group["doc_id"].combine_chunks().take(rows), [int(first[p]) + a for p, a, _, _ in placed],
-            group["doc_tokens"].take(rows).to_pylist(), [values[bounds[p] + a:bounds[p] + b] for p, a, b, _ in placed], kind,
-            sequence_id=[((key[0].as_py() << 32) + number) * 2 + 1 for *_, number in placed], offset=offset)])
+        group = group.select(["doc_id", "start", "doc_tokens", "ids"]).combine_chunks()
+        ids, start = group["ids"].to_pylist(), group["start"].to_numpy()
+        rows, starts, cut, numbers, offsets = [], [], [], [], []
+        for number, parts in enumerate(pack_pieces([len(i) // 4 for i in ids], length)):
+            offset = 0
+            for piece, a, b in parts:
+                rows.append(piece)
+                starts.append(int(start[piece]) + a)
+                cut.append(ids[piece][4 * a:4 * b])
+                numbers.append(((key[0].as_py() << 32) + number) * 2 + 1)
+                offsets.append(offset)
+                offset += b - a
+        packed = group.take(pa.array(rows, pa.int64()))
+        return (packed.set_column(1, "start", pa.array(starts, pa.int64())).set_column(3, "ids", pa.array(cut, pa.binary()))
+                .append_column("sequence_id", pa.array(numbers, pa.int64())).append_column("offset", pa.array(offsets, pa.int64())))
 
     packed = (rest.withColumn("group", group).groupBy("group")
               .applyInArrow(pack, f"{schema}, sequence_id bigint, offset bigint"))
@@ -190,9 +173,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id:
 
 def sequences(pieces: DataFrame) -> DataFrame:
     """(sequence_id, input_ids, lengths) of packed pieces; ``lengths`` keeps documents apart in attention masks."""
+
+    def joined(parts: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(b"".join(p), "<u4").astype(np.int32) for p in parts.to_pylist()], pa.list_(pa.int32()))
+
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return (pieces.groupBy("sequence_id").agg(in_order.alias("parts"))
-            .select("sequence_id", F.flatten("parts.ids").alias("input_ids"), F.transform("parts.ids", F.size).alias("lengths")))
+    return (pieces.groupBy("sequence_id").agg(in_order["ids"].alias("parts"))
+            .select("sequence_id", F.arrow_udf(joined, "array<int>")("parts").alias("input_ids"),
+                    F.transform("parts", lambda p: (F.octet_length(p) / 4).cast("int")).alias("lengths")))
 
 
 def pack_corpus(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -200,4 +188,5 @@ def pack_corpus(spark: SparkSession, root: str, tokenizer_dir: str | None = None
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
     return pack_documents(read_raw(spark, root, "documents"), vocabulary).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("length"), "ids_crc32", "doc_tokens", "sequence_id", "offset")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")

@@ -17,10 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: White space of Unicode, as members of a character class.
-_SPACES = (r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}")
-#: A blank before any other character starts a word. NUL marks the cut.
-_WORD = f" ([^{_SPACES}])"
+#: A blank before any other character starts a word.
+_BLANK = re.compile(r"(?= \S)")
 #: Inside such a word: before punctuation after a letter or digit, and on both sides of a single line break.
 _PARTS = re.compile(r"(?<=[^\W_])(?=[^\w\s'])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)")
 #: Words kept for later batches, and the longest of them.
@@ -44,24 +42,29 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; null texts are empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = pc.match_substring(texts, "\0")
-        for token in self.special:
-            whole = pc.or_(whole, pc.match_substring(texts, token))
-        cut = pc.replace_substring_regex(pc.if_else(whole, "", texts), _WORD, "\0 \\1")
-        words = pc.split_pattern(cut, "\0")
-        distinct = words.flatten().dictionary_encode()
-        ids = self._of_words(distinct.dictionary.to_pylist())
+        words = pc.split_pattern(texts, " ")
+        bounds, distinct = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+        found, places = distinct.dictionary.to_pylist(), distinct.indices.to_numpy().astype(np.int64)
+        # White space after a blank belongs to it; texts with such blanks are cut one by one.
+        spaced = np.fromiter((not w or w[0].isspace() for w in found), bool, len(found))[places]
+        spaced[bounds[:-1]] = False
+        odd = set((np.searchsorted(bounds, np.flatnonzero(spaced), "right") - 1).tolist())
+        firsts = [found[k] for k in places[bounds[:-1]]]  # the only ones without a blank before them
+        places[bounds[:-1]] = len(found) + np.arange(len(firsts))
+        ids = self._of_words([" " + w for w in found] + firsts)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.cumsum(sizes) - sizes
         values = np.frombuffer(b"".join(ids), "<u4")
-        places = distinct.indices.to_numpy()
         counts = sizes[places]
         ends = np.cumsum(counts)
         flat = values[np.repeat(starts[places] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy()]
+        bounds = np.concatenate([[0], ends])[bounds]
         result = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        for at in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-            result[at] = np.frombuffer(self._ids([texts[int(at)].as_py()])[0], "<u4")
+        for row in odd:
+            result[row] = np.frombuffer(b"".join(self._of_words(_BLANK.split(texts[row].as_py()))), "<u4")
+        for token in self.special:
+            for row in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
+                result[row] = np.frombuffer(self._ids([texts[int(row)].as_py()])[0], "<u4")
         return result
 
     def _of_words(self, words: list[str]) -> list[bytes]:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
 from footfall.llm import packing
 from footfall.llm.tokens import encoder
@@ -66,12 +66,12 @@ def test_sequences_give_back_all_tokens(spark, vocabulary, group_tokens):
     docs = spark.createDataFrame([(None if k == 5 else k, t, 7) for k, t in enumerate(texts)], SCHEMA)
     docs = docs.union(docs.where("doc_id = 10"))
     packed = packing.pack_documents(docs, vocabulary, length=512, group_tokens=group_tokens)
-    pieces = packed.collect()
+    pieces = [p.asDict() | {"ids": np.frombuffer(p.ids, "<u4").tolist()} for p in packed.collect()]
+    pieces = [Row(**p) for p in pieces]
     own = encoder(vocabulary)
     want = {k: [*i.tolist(), 1] for k, i in enumerate(own.encode(pa.array(texts)))}
     by_id = {}
     for p in pieces:
-        assert p.ids_crc32 == zlib.crc32(np.array(p.ids, "<u4").tobytes())
         by_id.setdefault(p.doc_id, []).append(p)
     assert set(by_id) == {None, *want} - {5}
     for k, parts in by_id.items():
