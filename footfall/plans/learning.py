@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.constants import STAFFING_CLASSES, STAFFING_MODEL_PROFILE, TARGETS
+from footfall.constants import DEFAULT_END, DEFAULT_START, STAFFING_CLASSES, STAFFING_MODEL_PROFILE, TARGETS
 from footfall.functions.calendar import calendar_features, weather_flags
 from footfall.operators import models as M
+from footfall.operators.gaps import GapFiller
 from footfall.operators.series import lag_columns, same_weekday_columns, trailing_columns
 from footfall.operators.evaluate import regression_report
 from footfall.operators.store import exists, materialize, write_table
@@ -71,9 +72,11 @@ def demand_feature_table(spark: SparkSession, root: str, test_share: float = 0.2
     wx = wx.select(F.col("station_id").alias("weather_station_id"), F.col("obs_date").alias("visit_date"),
                    "mean_temp_c", "precipitation_mm", "sunshine_hours",
                    *[flags[c].cast("double").alias(c) for c in WEATHER[3:]])
-    hol = feeds.holiday_effect_features(spark, root).select(
+    span = history_span(d)
+    hol = feeds.holiday_effect_features(spark, root, *span).select(
         "venue_id", F.col("cal_date").alias("visit_date"), *[F.col(c).cast("double").alias(c) for c in HOLIDAYS])
-    ind = feeds.indicator_features(spark, root).select("venue_id", F.col("cal_date").alias("visit_date"), *INDICATORS)
+    ind = feeds.indicator_features(spark, root, *span, carry_months=True).select(
+        "venue_id", F.col("cal_date").alias("visit_date"), *INDICATORS)
     day = (d.select("venue_id", "visit_date").join(v, "venue_id", "left")
            .join(wx, ["weather_station_id", "visit_date"], "left")
            .join(hol, ["venue_id", "visit_date"], "left").join(ind, ["venue_id", "visit_date"], "left")
@@ -82,11 +85,15 @@ def demand_feature_table(spark: SparkSession, root: str, test_share: float = 0.2
         "venue_id", "visit_date", "target", "split", "actual", *DEMAND_FEATURES)
 
 
-def demand_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The per-target demand feature table, with gaps filled as for training."""
-    t = demand_feature_table(spark, root)
-    return M.fill_forward_backward_median(t, DEMAND_FEATURES, ["venue_id", "target"], "visit_date",
-                                          F.col("split") == "train", median_only=(*LAGS, *ROLLING))
+def history_span(daily: DataFrame) -> tuple[str, str]:
+    """First and last date of the daily table, the usual span at least, so that calendars cover all of it."""
+    first, last = daily.agg(F.min("visit_date"), F.max("visit_date")).first()
+    return min(DEFAULT_START, str(first or DEFAULT_START)), max(DEFAULT_END, str(last or DEFAULT_END))
+
+
+def demand_gaps() -> GapFiller:
+    """Fills gaps in demand features; missing history takes the median, since the next day would show it the day's own count."""
+    return GapFiller(inputCols=DEMAND_FEATURES, constantCols=[*LAGS, *ROLLING], seriesCols=["venue_id", "target"], orderCol="visit_date")
 
 
 def _models_path(spark, kind, root):
@@ -97,7 +104,7 @@ def _models_path(spark, kind, root):
 
 
 def _demand_training(spark, root):
-    return materialize(demand_feature_matrix(spark, root), spark, "demand_features")
+    return materialize(demand_feature_table(spark, root), spark, "demand_features")
 
 
 def _evaluate(scored: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ def _evaluate(scored: DataFrame) -> DataFrame:
 def fit_demand_models(spark: SparkSession, data: DataFrame, profile: str = "fast") -> dict:
     profiles = M.demand_profiles(profile)
     train = data.where(F.col("split") == "train").cache()
-    jobs = {t: (M.gbt_regressor(DEMAND_FEATURES, "actual", profiles[t]), train.where(F.col("target") == t))
+    jobs = {t: (M.gbt_regressor(DEMAND_FEATURES, "actual", profiles[t], filler=demand_gaps()), train.where(F.col("target") == t))
             for _, t in TARGETS}
     models = M.fit_parallel(jobs)
     train.unpersist()
@@ -140,8 +147,6 @@ def train_demand_models(spark: SparkSession, root: str, profile: str = "fast") -
     data = _demand_training(spark, root)
     models = fit_demand_models(spark, data, profile)
     M.save_models(models, _models_path(spark, "demand", root))
-    medians = data.where(F.col("split") == "train").agg(*[F.median(c).alias(c) for c in DEMAND_FEATURES]).first()
-    M.save_json(spark, {c: float(medians[c] or 0.0) for c in DEMAND_FEATURES}, _models_path(spark, "demand_fills", root))
     scored = materialize(score_with(models, data), spark, "demand_scored")
     regression_report(scored, ["venue_id", "target", "split"]).write.mode("overwrite").parquet(
         _models_path(spark, "demand_accuracy", root))
@@ -156,14 +161,6 @@ def demand_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def demand_fill_values(spark: SparkSession, root: str) -> dict[str, float]:
-    """Median of each demand feature over the training rows, saved with the models."""
-    path = _models_path(spark, "demand_fills", root)
-    if not exists(spark, f"{path}/_SUCCESS"):
-        train_demand_models(spark, root)
-    return M.load_json(spark, path)
-
-
 def _demand_models(spark, root, profile="fast"):
     path = _models_path(spark, "demand", root)
     if not exists(spark, _models_path(spark, "demand_accuracy", root) + "/_SUCCESS"):
@@ -179,19 +176,22 @@ def score_demand_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validated_metrics(spark: SparkSession, root: str, folds: int = 5, profile: str = "fast") -> DataFrame:
-    """Time-ordered cross-validation of the total demand model: expanding training window, next block tested."""
+    """Time-ordered cross-validation of the total demand model: expanding training window, next block tested.
+
+    Each fold fits its own gap filling, so later blocks never reach an earlier fold.
+    """
     data = _demand_training(spark, root).where(F.col("target") == "total_visitors")
     dates = data.select("visit_date").distinct()
     # The distinct dates of the history form a small calendar table; one ordered pass assigns blocks.
     blocks = dates.select("visit_date", F.ntile(folds).over(Window.orderBy("visit_date")).alias("block"))
     x = materialize(data.join(blocks, "visit_date"), spark, "cv_rows")
     p = M.demand_profiles(profile)["total_visitors"]
-    jobs = {k: (M.gbt_regressor(DEMAND_FEATURES, "actual", p), x.where(F.col("block") < k)) for k in range(2, folds + 1)}
+    jobs = {k: (M.gbt_regressor(DEMAND_FEATURES, "actual", p, filler=demand_gaps()), x.where(F.col("block") < k)) for k in range(2, folds + 1)}
     models = M.fit_parallel(jobs)
     out = None
     for k, m in models.items():
         tr = x.where(F.col("block") < k)
-        te = m.transform(x.where(F.col("block") == k))
+        te = m.transform(x.where(F.col("block") <= k)).where(F.col("block") == k)
         tm = tr.agg(F.avg("actual")).first()[0]
         r = te.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("mae"),
                    F.avg(F.abs(F.lit(tm) - F.col("actual"))).alias("baseline_mae"))
@@ -245,28 +245,6 @@ def segment_insights(spark: SparkSession, root: str) -> DataFrame:
                     .alias("notes"))
 
 
-def top_correlations(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    """The n most positively and most negatively correlated demand features with each target."""
-    t = demand_feature_table(spark, root)
-    stacked = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("x")) for f in DEMAND_FEATURES]))
-    long = t.select("target", "actual", stacked.alias("s")).select("target", "actual", "s.feature", "s.x").where(
-        F.col("x").isNotNull() & F.col("actual").isNotNull())
-    g = long.groupBy("target", "feature").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "actual").alias("c"),
-                                              F.stddev_samp("x").alias("sx"), F.stddev_samp("actual").alias("sy"))
-    c = g.select("target", "feature", F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
-                                             F.col("c") / (F.col("sx") * F.col("sy"))).alias("correlation")).where(
-        F.col("correlation").isNotNull())
-    hi = F.row_number().over(Window.partitionBy("target").orderBy(F.col("correlation").desc(), "feature"))
-    lo = F.row_number().over(Window.partitionBy("target").orderBy(F.col("correlation").asc(), "feature"))
-    ranked = c.withColumn("_hi", hi).withColumn("_lo", lo).where((F.col("_hi") <= n) | (F.col("_lo") <= n))
-    fam = F.create_map(*[x for k, v in FAMILY.items() for x in (F.lit(k), F.lit(v))])
-    return ranked.select(
-        F.create_map(*[x for k, v in TARGET_NAMES.items() for x in (F.lit(k), F.lit(v))])[F.col("target")].alias("segment"),
-        "feature", "correlation",
-        F.when(F.col("correlation") >= 0, "positive").otherwise("negative").alias("direction"),
-        F.coalesce(fam[F.col("feature")], F.lit("other")).isin("lag", "rolling").alias("is_history"))
-
-
 # Staffing model ---------------------------------------------------------------------
 
 STAFFING_CALENDAR = CALENDAR + ["day_of_year"]

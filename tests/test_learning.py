@@ -35,13 +35,6 @@ def test_demand_features_never_use_same_day_counts(spark, sf001):
     assert first.join(starts, ["venue_id", "target", "d"]).count() == starts.count()
 
 
-def test_missing_history_takes_the_training_median(spark):
-    rows = [("a", k, float(k) if k else None, None if k == 1 else 5.0, "train" if k < 4 else "test") for k in range(6)]
-    df = spark.createDataFrame(rows, "v string, d int, lag double, other double, split string")
-    got = {r.d: r for r in L.M.fill_forward_backward_median(df, ["lag", "other"], ["v"], "d", F.col("split") == "train", ("lag",)).collect()}
-    assert got[0].lag == 2 and got[1].other == 5
-
-
 def test_saved_models_score_and_explain(spark, sf01):
     # The models that the first tests trained are read again.
     scored = L.score_demand_history(spark, sf01)
@@ -74,11 +67,6 @@ def test_staffing_features_hold_forecasts_and_season(spark, sf001):
     assert known.where("total_visitors_pred <> total_visitors").count() == 0 and known.count() > 0
 
 
-def test_correlations_are_signed(spark, sf001):
-    rows = L.top_correlations(spark, sf001).collect()
-    assert rows and all((r.correlation >= 0) == (r.direction == "positive") and abs(r.correlation) <= 1 + 1e-9 for r in rows)
-
-
 def test_indicator_features_cover_every_venue_day(spark, sf001):
     x = feeds.attach_indicator_features(spark, sf001, "2024-01-01", "2024-01-31")
     assert x.count() == 31 * spark.read.parquet(f"{sf001}/venues.parquet").count()
