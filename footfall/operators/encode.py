@@ -9,7 +9,7 @@ with the level table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,6 +48,29 @@ def encode_categoricals(df: DataFrame, keys: list[str], text_cols: list[str], fl
     return out.select(*cols)
 
 
+def level_text(column: str) -> Column:
+    """Text as levels compare it: lower case, without outer blanks; null where nothing is left."""
+    return F.nullif(F.trim(F.lower(F.col(column))), F.lit(""))
+
+
+def fit_levels(train: DataFrame, cols: list[str]) -> DataFrame:
+    """(column, value, code, levels) of the texts in training rows, to be saved with a model."""
+    return level_table(train.select(*(level_text(c).alias(c) for c in cols)), cols)
+
+
+def apply_levels(df: DataFrame, levels: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``<column>_code`` from saved levels: -1 for missing text, the number of levels for any other text.
+
+    Later texts never change the codes of earlier ones, nor the columns.
+    """
+    sizes = {r["column"]: r["levels"] for r in levels.select("column", "levels").distinct().collect()}
+    for c in cols:
+        own = levels.where(F.col("column") == c).select(F.col("value").alias(f"_{c}"), F.col("code").alias(f"{c}_code"))
+        code = F.when(F.col(f"_{c}").isNull(), -1).otherwise(F.coalesce(f"{c}_code", F.lit(sizes.get(c, 0)))).cast("int")
+        df = df.withColumn(f"_{c}", level_text(c)).join(own, f"_{c}", "left").withColumn(f"{c}_code", code).drop(f"_{c}")
+    return df
+
+
 def _safe(v: str) -> str:
     import re
     return re.sub(r"[^0-9a-zA-Z]+", "_", v).strip("_").lower() or "blank"

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.session import table_path
 
@@ -57,6 +58,38 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` has rows for; all others keep their files."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+
+
+def update_partitions(df: DataFrame, path: str, by: str) -> DataFrame:
+    """Make the table at ``path`` equal to ``df`` by writing only the partitions whose rows changed; returns a scan of it.
+
+    Partitions are compared by their number of rows and the sum of their rows' hashes. If one has no rows any
+    more, the whole table is written.
+    """
+    spark = df.sparkSession
+    df = materialize(df, spark, "table-update")
+    if not exists(spark, path):
+        overwrite_partitions(df.repartition(by), path, by)
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = spark.read.schema(df.schema).parquet(path)
+
+    def content(rows: DataFrame) -> DataFrame:
+        row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+        return rows.groupBy(by).agg(F.struct(F.count("*").alias("rows"), F.sum(row).alias("sum")).alias("content"))
+
+    new, old = content(df).alias("new"), content(stored).alias("old")
+    differs = new.join(old, F.col(f"new.{by}").eqNullSafe(F.col(f"old.{by}")), "full").where(~F.col("new.content").eqNullSafe(F.col("old.content")))
+    changed = differs.select(F.col(f"new.{by}").alias("changed"), F.col("new.content").isNull().alias("gone")).collect()  # one row per partition
+    if any(r.gone for r in changed):
+        df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    elif changed:
+        overwrite_partitions(df.where(F.col(by).isin([r.changed for r in changed])).repartition(by), path, by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 class VersionedTable:
     """A table whose every write is a new version; the newest complete one is current.
 

@@ -26,6 +26,11 @@ def ingest_rail_incidents(spark: SparkSession, root: str) -> DataFrame:
     return write_table(incidents(spark, root).select(*INC.INCIDENT_COLUMNS), spark, "incidents")
 
 
+#: Columns of landed rail-incident files.
+INCIDENT_FILE = ("incident_id bigint, station_codes string, cause_en string, cause_group string, start_time string, "
+                 "end_time string, duration_minutes string")
+
+
 def disruptions(spark: SparkSession, root: str) -> DataFrame:
     return INC.venue_daily_disruptions(incidents(spark, root), read_raw(spark, root, "venues"))
 

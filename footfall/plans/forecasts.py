@@ -10,7 +10,7 @@ from footfall.functions.calendar import season_name
 from footfall.operators import asof as A
 from footfall.operators import ranges as R
 from footfall.operators.evaluate import regression_report
-from footfall.operators.store import VersionedTable, materialize, write_table
+from footfall.operators.store import VersionedTable, materialize, update_partitions, write_table
 from footfall.plans.tickets import entrance
 from footfall.session import scratch_path, table_path
 from footfall.sources.raw import read_raw
@@ -355,7 +355,7 @@ def validate_scenario_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_back_forecasts(spark: SparkSession, root: str, as_of: str = "2025-04-30") -> DataFrame:
-    """Upsert next-day what-if forecasts into the attendance history as a new version; actuals stay."""
+    """Upsert next-day what-if forecasts into the attendance history; actuals stay, and so do the files of untouched months."""
     d, r = request_context(spark, root)
     probes = r.select("request_id", "venue_id", A.clamp_probe(F.date_sub("target_date", 7)).alias("p7"))
     wide = d.select("venue_id", F.col("visit_date").alias("p7"), *[F.col(c).cast("double").alias(c) for c in SEGMENT_COLUMNS])
@@ -373,9 +373,13 @@ def write_back_forecasts(spark: SparkSession, root: str, as_of: str = "2025-04-3
                     F.col("total_visitors").cast("double").alias("total_visitors"), F.lit(False).alias("has_predictions"),
                     F.lit(None).cast("timestamp").alias("prediction_made_date"))
     out = hist.unionByName(new_rows)
-    table = VersionedTable(spark, table_path(spark, "attendance_history"))
-    v = table.write(out)
-    return table.read(v)
+    return update_history(spark, out)
+
+
+def update_history(spark: SparkSession, history: DataFrame) -> DataFrame:
+    """Bring the stored attendance history up to date, month by month."""
+    by_month = history.withColumn("visit_month", F.trunc("visit_date", "month"))
+    return update_partitions(by_month, table_path(spark, "attendance_history"), "visit_month").drop("visit_month")
 
 
 def snapshot_history_versions(spark: SparkSession, root: str, n_writes: int = 8) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.parse import feature_level_code, level_code
 from footfall.operators import planning as PL
 from footfall.operators import staffing as ST
+from footfall.operators.encode import apply_levels, fit_levels
 from footfall.operators.evaluate import classification_report
 from footfall.operators.store import write_table
 from footfall.sources.raw import read_raw
@@ -216,3 +217,15 @@ def plan_accuracy_by_month(spark: SparkSession, root: str) -> DataFrame:
     return p.groupBy("venue_id", F.trunc("plan_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"), F.avg(F.abs(err)).alias("mean_abs_error"), F.avg(err).alias("mean_error"),
         F.avg(pct).alias("mean_abs_pct_error"))
+
+
+#: Text columns of the planning sheets whose codes models use.
+CODED_TEXT = ["weekday_name", "status", "school_vacation", "vacation_region", "holiday_name", "event_name", "fc_staffing_level"]
+
+
+def encode_with_saved_levels(spark: SparkSession, root: str, cut: str = "2024-09-01") -> DataFrame:
+    """Codes of the planning sheets' texts: levels come from rows before ``cut`` and are saved; later rows only use them."""
+    rows = plan_rows(spark, root).withColumn("is_training", F.col("plan_date") < F.lit(cut).cast("date"))
+    levels = write_table(fit_levels(rows.where("is_training"), CODED_TEXT), spark, "plan_text_levels")
+    return apply_levels(rows, levels, CODED_TEXT).select(
+        "venue_id", "source_file", "plan_date", "is_training", *(f"{c}_code" for c in CODED_TEXT))

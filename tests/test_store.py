@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.parse import parse_count
 from footfall.operators.incidents import venue_daily_disruptions
-from footfall.operators.store import VersionedTable
-from footfall.sources.landing import read_csv_any_encoding, read_station_text, read_table_dir
+from footfall.operators.encode import apply_levels, fit_levels
+from footfall.operators.store import VersionedTable, update_partitions
+from footfall.sources.landing import read_csv_any_encoding, read_station_text, read_table_dir, read_uneven_csv
 
 
 def test_a_version_appears_only_with_its_tag(spark, tmp_path, monkeypatch):
@@ -68,3 +69,37 @@ def test_station_codes_join_without_nested_loops(spark):
     got = venue_daily_disruptions(inc, venues)
     assert {(r.venue_id, r.disruption_minutes, r.disruption_count) for r in got.collect()} == {(1, 5.0, 1), (2, 5.0, 1)}
     assert "NestedLoop" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_update_rewrites_only_changed_partitions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(90).selectExpr("id", "id * 1.5 AS x", "id div 30 AS part")
+    files = lambda part: set((tmp_path / "t" / f"part={part}").glob("*.parquet"))
+    assert update_partitions(rows, path, "part").count() == 90
+    before = {k: files(k) for k in range(3)}
+    changed = rows.withColumn("x", F.when(F.col("id") == 40, F.lit(None)).otherwise(F.col("x")))
+    for _ in range(2):  # the second time nothing is left to do
+        assert sorted(update_partitions(changed, path, "part").collect()) == sorted(changed.collect())
+        assert files(0) == before[0] and files(2) == before[2] and files(1) != before[1]
+    assert update_partitions(rows.where("part = 2"), path, "part").count() == 30
+
+
+def test_saved_levels_code_later_rows(spark, tmp_path):
+    train = spark.createDataFrame([(" Open", "b"), ("closed", None), ("OPEN ", "")], "a string, b string")
+    fit_levels(train, ["a", "b"]).write.parquet(str(tmp_path / "levels"))
+    levels = spark.read.parquet(str(tmp_path / "levels"))
+    later = spark.createDataFrame([(1, "open", "B "), (2, "new", "zz"), (3, "  ", None), (4, "Closed", "b")], "k int, a string, b string")
+    got = apply_levels(later, levels, ["a", "b"])
+    assert got.columns == ["k", "a", "b", "a_code", "b_code"]
+    assert sorted((r.k, r.a_code, r.b_code) for r in got.collect()) == [(1, 1, 0), (2, 2, 1), (3, -1, -1), (4, 0, 0)]
+
+
+def test_uneven_lines_neither_shift_nor_lose_values(spark, tmp_path):
+    # Made-up lines: short, over-long, quoted with commas, quotes and a line break.
+    text = 'id,a,b\n1,x,y\n2\n3,"p, ""q""\n r"\n4,x,y,z\n5,,"v,w"\n6,x,y,\n7,x,"y,""",,\n8, s ,""\n'
+    folder = tmp_path / "t" / "source_file=one.csv"
+    folder.mkdir(parents=True)
+    (folder / "part").write_text(text)
+    got = read_uneven_csv(spark, str(tmp_path / "t"), "id bigint, a string, b string").orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(1, "x", "y", "one.csv"), (2, None, None, "one.csv"), (3, 'p, "q"\n r', None, "one.csv"),
+                                       (5, None, "v,w", "one.csv"), (8, " s ", None, "one.csv")]
