@@ -122,12 +122,10 @@ def _evaluate(scored: DataFrame) -> DataFrame:
 
 def fit_demand_models(spark: SparkSession, data: DataFrame, profile: str = "fast") -> dict:
     profiles = M.demand_profiles(profile)
-    train = data.where(F.col("split") == "train").cache()
-    jobs = {t: (M.gbt_regressor(DEMAND_FEATURES, "actual", profiles[t], filler=demand_gaps()), train.where(F.col("target") == t))
+    train = data.where(F.col("split") == "train")
+    jobs = {t: (M.FilledRegressor(demand_gaps(), M.gbt_regressor(DEMAND_FEATURES, "actual", profiles[t])), train.where(F.col("target") == t))
             for _, t in TARGETS}
-    models = M.fit_parallel(jobs)
-    train.unpersist()
-    return models
+    return M.fit_parallel(jobs)
 
 
 def score_with(models: dict, data: DataFrame) -> DataFrame:
@@ -186,7 +184,7 @@ def cross_validated_metrics(spark: SparkSession, root: str, folds: int = 5, prof
     blocks = dates.select("visit_date", F.ntile(folds).over(Window.orderBy("visit_date")).alias("block"))
     x = materialize(data.join(blocks, "visit_date"), spark, "cv_rows")
     p = M.demand_profiles(profile)["total_visitors"]
-    jobs = {k: (M.gbt_regressor(DEMAND_FEATURES, "actual", p, filler=demand_gaps()), x.where(F.col("block") < k)) for k in range(2, folds + 1)}
+    jobs = {k: (M.FilledRegressor(demand_gaps(), M.gbt_regressor(DEMAND_FEATURES, "actual", p)), x.where(F.col("block") < k)) for k in range(2, folds + 1)}
     models = M.fit_parallel(jobs)
     out = None
     for k, m in models.items():
