@@ -4,9 +4,10 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
+from footfall.operators import models as M
 from footfall.operators.gaps import GapFiller
 from footfall.operators.roles import FEATURE, OUTCOME, columns_of, with_role
-from footfall.plans import demand_features, tickets
+from footfall.plans import demand_features, learning, tickets
 from footfall.plans.serving import modelling_table
 
 
@@ -81,3 +82,17 @@ def test_feature_queries_cover_every_target(spark, sf001, monkeypatch):
     matrix = demand_features.demand_feature_matrix(spark, sf001)
     counts = matrix.agg(F.count("*").alias("n"), *(F.count(c).alias(c) for c in columns_of(table))).first()
     assert set(counts) == {7 * tickets.entrance(spark, sf001).count()}
+
+
+def test_saved_demand_models_answer_requests_with_gaps(spark, tmp_path):
+    features = {c: (F.col("id") % (k + 2)).cast("double") for k, c in enumerate(learning.DEMAND_FEATURES)}
+    days = spark.range(60).withColumns(features).withColumns({
+        "venue_id": F.lit(1), "target": F.lit("po"), "actual": F.col("lag_7") * 10,
+        "visit_date": F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int"))})
+    profile = {"trees": 2, "rate": 0.5, "depth": 3, "row_sample": 1.0}
+    model = M.FilledRegressor(learning.demand_gaps(), M.gbt_regressor(learning.DEMAND_FEATURES, "actual", profile)).fit(days)
+    M.save_models({"po": model}, str(tmp_path))
+    saved = M.load_models(["po"], str(tmp_path))["po"]
+    request = days.drop("visit_date").withColumn("lag_7", F.lit(None).cast("double")).limit(3)
+    assert saved.transform(request).where("prediction is null or isnan(prediction)").count() == 0
+    assert len(M.importances(saved, learning.DEMAND_FEATURES)) == len(learning.DEMAND_FEATURES)
