@@ -60,10 +60,10 @@ def margins(machine: Machine, texts: pa.Array) -> np.ndarray:
 
 
 def relevance(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """How surely each term goes with one of the labels, 0 to 1, from its likelihood ratio.
+    """How surely each term alone goes with one of the labels, 0 to 1, from its likelihood ratio.
 
-    Used as the terms' input values. Common words that say nothing get about 0, so that long harmless
-    texts don't add up thousands of small weights.
+    Used as the input values of the single weights. Common words that say nothing get about 0, so that long
+    harmless texts don't add up thousands of small weights.
     """
     toxic = [e for e, label in zip(examples, labels, strict=True) if label]
     seen = np.bincount(np.concatenate([*examples, np.empty(0, np.int64)]), minlength=size)
@@ -76,11 +76,14 @@ def relevance(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.n
     return np.where(value > 0.02, value, 0)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, bits: int = 18, factors: int = 4, epochs: int = 6, rate: float = 0.02,
-        toxic_weight: float = 3.0) -> Machine:
+def fit(texts: pa.Array, labels: np.ndarray, bits: int = 18, factors: int = 4, epochs: int = 10, rate: float = 0.05,
+        toxic_weight: float = 2.0, least: int = 3, neutral: float = 0.2) -> Machine:
     """Learn a machine; single weights by regularised-leader updates, vectors by scaled gradient steps.
 
-    Toxic examples, the rarer ones, count ``toxic_weight`` times.
+    Every term of at least ``least`` texts has a vector, whatever it says alone, since a pair can tell what
+    neither of its terms does; such terms enter with the value ``neutral``. Toxic examples, the rarer
+    ones, count ``toxic_weight`` times while learning. The intercept is then lowered by the logarithm of
+    that weight, so that a text that says nothing gets the share of toxic texts as its score.
     """
     rng = np.random.default_rng(1)
     size, examples = 2**bits, []
@@ -88,25 +91,28 @@ def fit(texts: pa.Array, labels: np.ndarray, bits: int = 18, factors: int = 4, e
         row, at = terms(part, bits)
         examples += np.split(at, np.searchsorted(row, np.arange(1, len(part))))
     value = np.append(relevance(examples, labels, size), 1)
-    examples = [np.append(at[value[at] > 0], size) for at in examples]
-    linear = Ftrl(size + 1, rate=0.5, l1=0.1, l2=0.01)
-    vector, seen = rng.normal(0, 0.01, (factors, size + 1)), np.full((factors, size + 1), 1e-2)
-    vector[:, size] = 0
+    common = np.bincount(np.concatenate([*examples, np.empty(0, np.int64)]), minlength=size) >= least
+    entry = np.where(common, np.maximum(value[:-1], neutral), 0)[:, None]
+    singles = [np.append(at[value[at] > 0], size) for at in examples]
+    paired = [at[common[at]] for at in examples]
+    linear = Ftrl(size + 1, rate=5.0, l1=0.1, l2=0.01)
+    vector, seen = rng.normal(0, 0.01, (size, factors)), np.full((size, factors), 1e-2)
     for _ in range(epochs):
         for i in rng.permutation(len(examples)):
-            at = examples[i]
-            x = value[at]
-            own = vector[:, at]
-            sums = (own * x).sum(axis=1, keepdims=True)
-            margin = linear.weights(at) @ x + 0.5 * ((sums[:, 0] ** 2).sum() - ((own * x) ** 2).sum())
+            single, at = singles[i], paired[i]
+            x = entry[at]
+            own = vector[at] * x
+            sums = own.sum(axis=0)
+            margin = linear.weights(single) @ value[single] + 0.5 * (sums @ sums - np.einsum("ij,ij->", own, own))
             wrong = (sigmoid(margin) - labels[i]) * (toxic_weight if labels[i] else 1)
-            linear.update(at, wrong * x)
-            step = wrong * x * (sums - own * x) + 1e-4 * own
-            step[:, -1] = 0
-            seen[:, at] += step**2
-            vector[:, at] = own - rate * step / np.sqrt(seen[:, at])
+            linear.update(single, wrong * value[single])
+            step = wrong * x * (sums - own) + 1e-4 * vector[at]
+            scale = seen[at] + step**2
+            seen[at] = scale
+            vector[at] -= rate * step / np.sqrt(scale)
     weight = linear.weights() * value
-    return Machine(float(weight[-1]), weight[:-1].astype(np.float32), (vector * value)[:, :-1].astype(np.float32))
+    vector *= entry
+    return Machine(float(weight[-1] - np.log(toxic_weight)), weight[:-1].astype(np.float32), vector.T.astype(np.float32))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Machine:

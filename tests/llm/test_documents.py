@@ -229,6 +229,25 @@ def test_term_pairs_count_together():
     assert np.abs(machine.vector).max() > 0.05
 
 
+def test_pairs_tell_what_their_terms_do_not():
+    import numpy as np
+    import pyarrow as pa
+    rng = np.random.default_rng(3)
+    first, second = rng.random(3000) < 0.5, rng.random(3000) < 0.5
+    texts = pa.array([("aa " if a else "") + ("bb " if b else "") + f"n{k % 7}" for k, (a, b) in enumerate(zip(first, second, strict=True))])
+    machine = toxicity.fit(texts, (first == second).astype(int))
+    both, neither, *one = toxicity.margins(machine, pa.array(["aa bb n1", "n1", "aa n1", "bb n1"]))
+    assert min(both, neither) > 0 > max(one)
+
+
+@pytest.mark.parametrize("n", [36, 600])
+def test_texts_that_say_nothing_are_kept_where_half_of_the_labels_are_toxic(spark, n):
+    docs = table(spark, [prose(k, 60) for k in range(2 * n)])
+    labels = spark.range(n).select(F.col("id").alias("doc_id"), F.pmod(F.xxhash64("id"), F.lit(2)).cast("int").alias("toxic"))
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()}
+    assert len([k for k in kept if k >= n]) > 0.9 * n
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     texts = [prose(k + 20, 120) for k in range(60)] + [prose(20, 120), prose(3, 50) + " " + prose(500, 15)] + ODD[:3]
     docs = table(spark, texts)
