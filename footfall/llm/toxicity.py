@@ -76,26 +76,21 @@ def relevance(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.n
     return np.where(value > 0.02, value, 0)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, bits: int = 18, factors: int = 4, epochs: int = 10, rate: float = 0.05,
-        toxic_weight: float = 2.0, least: int = 3, neutral: float = 0.2) -> Machine:
-    """Learn a machine; single weights by regularised-leader updates, vectors by scaled gradient steps.
+def learn(examples: list[np.ndarray], labels: np.ndarray, size: int, factors: int = 4, epochs: int = 8, rate: float = 0.05,
+          toxic_weight: float = 3.0, least: int = 3, neutral: float = 0.2) -> Machine:
+    """Learn a machine from hashed terms; single weights by regularised-leader updates, vectors by scaled gradient steps.
 
     Every term of at least ``least`` texts has a vector, whatever it says alone, since a pair can tell what
     neither of its terms does; such terms enter with the value ``neutral``. Toxic examples, the rarer
-    ones, count ``toxic_weight`` times while learning. The intercept is then lowered by the logarithm of
-    that weight, so that a text that says nothing gets the share of toxic texts as its score.
+    ones, count ``toxic_weight`` times.
     """
     rng = np.random.default_rng(1)
-    size, examples = 2**bits, []
-    for part in portions(texts):
-        row, at = terms(part, bits)
-        examples += np.split(at, np.searchsorted(row, np.arange(1, len(part))))
     value = np.append(relevance(examples, labels, size), 1)
     common = np.bincount(np.concatenate([*examples, np.empty(0, np.int64)]), minlength=size) >= least
     entry = np.where(common, np.maximum(value[:-1], neutral), 0)[:, None]
     singles = [np.append(at[value[at] > 0], size) for at in examples]
     paired = [at[common[at]] for at in examples]
-    linear = Ftrl(size + 1, rate=5.0, l1=0.1, l2=0.01)
+    linear = Ftrl(size + 1, rate=2.0, l1=0.1, l2=0.01)
     vector, seen = rng.normal(0, 0.01, (size, factors)), np.full((size, factors), 1e-2)
     for _ in range(epochs):
         for i in rng.permutation(len(examples)):
@@ -111,14 +106,44 @@ def fit(texts: pa.Array, labels: np.ndarray, bits: int = 18, factors: int = 4, e
             seen[at] = scale
             vector[at] -= rate * step / np.sqrt(scale)
     weight = linear.weights() * value
-    vector *= entry
-    return Machine(float(weight[-1] - np.log(toxic_weight)), weight[:-1].astype(np.float32), vector.T.astype(np.float32))
+    return Machine(float(weight[-1]), weight[:-1].astype(np.float32), (vector * entry).T.astype(np.float32))
+
+
+def calibration(values: np.ndarray, labels: np.ndarray, usual: float) -> tuple[float, float]:
+    """Slope (0 to 4) and offset that turn a machine's values of texts it has not learned from into log odds.
+
+    Where the values say nothing about the labels, the slope is near 0 and every text gets the share of
+    toxic ones. Few texts move them little from 0 and ``usual``, the log odds over all labels.
+    """
+    x, at, start, ridge = np.stack([values, np.ones(len(values))]), np.array([0, usual]), np.array([0, usual]), np.array([0.5, 0.2])
+    for _ in range(50):
+        chance = sigmoid(at @ x)
+        curve = (x * (chance * (1 - chance))) @ x.T + np.diag(ridge)
+        at = at - np.clip(np.linalg.solve(curve, x @ (chance - labels) + ridge * (at - start)), -1, 1)
+        at[0] = np.clip(at[0], 0, 4)
+    return float(at[0]), float(at[1])
+
+
+def fit(texts: pa.Array, labels: np.ndarray, bits: int = 18, **settings) -> Machine:
+    """A machine learned from all texts, whose scale comes from one that has not seen every fifth of them."""
+    examples = []
+    for part in portions(texts):
+        row, at = terms(part, bits)
+        examples += np.split(at, np.searchsorted(row, np.arange(1, len(part))))
+    last = np.arange(len(examples)) % 5 == 4
+    trial = learn([e for e, out in zip(examples, last, strict=True) if not out], labels[~last], 2**bits, **settings)
+    usual = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    slope, offset = calibration(margins(trial, texts.filter(pa.array(last, pa.bool_()))), labels[last], usual)
+    machine = learn(examples, labels, 2**bits, **settings)
+    return Machine(slope * machine.bias + offset, slope * machine.weight, np.sqrt(np.float32(slope)) * machine.vector)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Machine:
     """Fit a machine on at most ``most`` labelled documents (``labels``: doc_id, toxic 0/1).
 
     The fit runs in one task; ``most`` bounds its memory. Without any label every score is 0.5.
+    A few dozen labels are too few to tell chance from meaning: where half of them are toxic, harmless texts
+    can then score high.
     """
     return fit_in_one_task(labelled_texts(docs, labels, "toxic", most), fit)
 
