@@ -73,16 +73,16 @@ class Automaton:
         self.words = sorted({w for t in texts for w in t})
         number = {w: k for k, w in enumerate(self.words)}
         self.step, self.link, self.size = [{}], [-1], [0]
-        self.ends: list[dict[int, int]] = [{}]
+        #: Where a state's runs end, as (template, words up to there), for every place.
+        self.ends: list[set[tuple[int, int]]] = [set()]
         for t, text in enumerate(texts):
             last = 0
             for at, word in enumerate(text):
                 last = self._extend(last, number[word])
-                self.ends[last][t] = at + 1
+                self.ends[last].add((t, at + 1))
         for state in sorted(range(1, len(self.size)), key=lambda s: -self.size[s]):
-            for t, at in self.ends[state].items():
-                self.ends[self.link[state]].setdefault(t, at)
-        self.ends[0] = {}
+            if self.link[state]:
+                self.ends[self.link[state]] |= self.ends[state]
         #: Phrases that end where a state's runs end, as (phrase, number of words).
         self.phrases: list[tuple[tuple[int, int], ...]] = [()] * len(self.size)
         for t, text in enumerate(texts[:len(phrases)]):
@@ -97,7 +97,7 @@ class Automaton:
         self.size.append(size)
         self.step.append(step)
         self.link.append(link)
-        self.ends.append({})
+        self.ends.append(set())
         return len(self.size) - 1
 
     def _split(self, before: int, word: int) -> int:
@@ -170,20 +170,36 @@ class Scanner:
             phrases += [{"label": auto.templates[t].label, "first": offset + at - n} for t, n in auto.phrases[state] if n <= length]
             if length <= before[2] and before[2] >= self.least_run:
                 runs += [(t, end - before[2], offset + before[0] - before[2], before[2])
-                         for t, end in auto.ends[before[1]].items() if not auto.templates[t].phrase]
+                         for t, end in auto.ends[before[1]] if not auto.templates[t].phrase]
             before = at, state, length
 
     def _chain(self, runs: list[tuple[int, int, int, int]]) -> list[dict]:
-        """Spans whose runs follow each other in a template and in the text, and cover most of the template."""
-        spans, chain = [], None
-        for t, inside, first, length in sorted(runs, key=lambda r: (r[0], r[2], r[1])):
-            follows = chain and chain[0] == t and inside >= chain[1] - 1 and -length < first - chain[3] <= self.gap
-            if not follows:
-                spans.append(chain := [t, 0, first, first, 0])
-            new = min(length, inside + length - chain[1]) if follows else length
-            chain[1], chain[3], chain[4] = inside + length, first + length, chain[4] + max(new, 0)
-        return [{"label": self.automaton.templates[t].label, "first": first, "last": after - 1, "covered": share}
-                for t, _, first, after, n in spans if (share := min(1.0, n / self.automaton.templates[t].size)) >= self.covered]
+        """Spans whose runs follow each other in a template and in the text, and cover most of the template.
+
+        A run that a template repeats may stand for any of its places. Each place continues the open chain
+        that covers most; of the chains that overlap in the text, the one that covers most is kept.
+        """
+        # A chain is (words up to its end in the template, first word, word after the last, words covered).
+        chains: dict[int, list[tuple[int, int, int, int]]] = {}
+        near: dict[int, list[tuple[int, int, int, int]]] = {}
+        for t, inside, first, length in sorted(runs, key=lambda r: (r[2], r[0], r[1])):
+            near[t] = [c for c in near.get(t, ()) if first - c[2] <= self.gap]
+            chain = inside + length, first, first + length, length
+            for upto, begin, after, n in near[t]:
+                if upto - 1 <= inside and first + length > after:
+                    chain = max(chain, (inside + length, begin, first + length, n + min(length, inside + length - upto)),
+                                key=lambda c: (c[3], c[1]))
+            near[t].append(chain)
+            chains.setdefault(t, []).append(chain)
+        spans = []
+        for t, found in chains.items():
+            size, taken = self.automaton.templates[t].size, []
+            for _, first, after, n in sorted(found, key=lambda c: (-c[3], c[2] - c[1], c[1])):
+                if n / size >= self.covered and all(after <= a or first >= b for a, b in taken):
+                    taken.append((first, after))
+                    spans.append({"label": self.automaton.templates[t].label, "first": first, "last": after - 1,
+                                  "covered": min(1.0, n / size)})
+        return sorted(spans, key=lambda s: (s["first"], s["label"]))
 
 
 def with_licences(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,

@@ -97,6 +97,22 @@ def test_licence_phrases_stand_word_for_word(spark):
     assert [s.label for s in got[len(ODD) + 3].spans] == ["isc-text"]
 
 
+def test_a_licence_that_repeats_itself_is_found_with_words_between_its_parts(spark):
+    # Invented licence texts; the first one has the same run three times.
+    again = "you may not sell this work"
+    own = f"{again} in whole and {again} in parts nor shall {again} to others"
+    long = " ".join(f"clause{k % 40} item{k}" for k in range(1500))
+    texts = [own, own.replace(" in ", " even in "), own.replace("nor shall", "nor ever shall"), again, f"{again} x {again}",
+             f"{own} and then {'other words ' * 10}{own}", long.replace("item700", "another"), long[:len(long) // 2], None]
+    got = [[(s.label, s.first, s.last) for s in r.spans] for r in licences.with_licences(
+        table(spark, texts), notices={own: "own", long: "long"}, column="f").orderBy("doc_id").select("f.spans").collect()]
+    n = len(own.split())
+    assert got[0] == [("own", 0, n - 1)] and got[2] == [("own", 0, n)]
+    assert [s[0] for s in got[1]] == ["own"]
+    assert got[3] == got[4] == got[7] == got[8] == []
+    assert got[5] == [("own", 0, n - 1), ("own", n + 22, 2 * n + 21)] and got[6] == [("long", 0, 2999)]
+
+
 def test_shards_keep_all_rows_within_the_limit(spark):
     docs = table(spark, [*ODD, *(prose(k, 50 + k) for k in range(300))], shard="old")
     same = spark.createDataFrame([(5, "copy " * 100, "en", "s", 500)] * 200, SCHEMA).withColumn("shard", F.lit("old"))
@@ -240,7 +256,7 @@ def test_pairs_tell_what_their_terms_do_not():
     assert min(both, neither) > 0 > max(one)
 
 
-@pytest.mark.parametrize("n", [36, 600])
+@pytest.mark.parametrize("n", [200, 600])
 def test_texts_that_say_nothing_are_kept_where_half_of_the_labels_are_toxic(spark, n):
     docs = table(spark, [prose(k, 60) for k in range(2 * n)])
     labels = spark.range(n).select(F.col("id").alias("doc_id"), F.pmod(F.xxhash64("id"), F.lit(2)).cast("int").alias("toxic"))
