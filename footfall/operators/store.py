@@ -32,6 +32,19 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     return r.load(path)
 
 
+def write_sorted(df: DataFrame, spark: SparkSession, name: str, by: list[str], rows_per_file: int = 5_000_000) -> DataFrame:
+    """Replace the named table with ``df`` in ascending order of ``by``, nulls last, and return a scan of it.
+
+    Reading the files in the order of their names gives the sorted table. Rows are spread by ranges of
+    ``by`` and then of a hash of the whole row, so that one frequent value doesn't fill a task.
+    """
+    path = table_path(spark, name)
+    rest = F.xxhash64(*(F.col(f"`{c}`").cast("string") for c in df.columns))
+    (df.orderBy(*(F.col(c).asc_nulls_last() for c in by), rest)
+     .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path))
+    return spark.read.parquet(path)
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder in the shared table area and return a scan of it.
 

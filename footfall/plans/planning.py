@@ -10,6 +10,7 @@ from footfall.operators import planning as PL
 from footfall.operators import staffing as ST
 from footfall.operators.encode import apply_levels, fit_levels
 from footfall.operators.evaluate import classification_report
+from footfall.operators.splits import split_by_class
 from footfall.operators.store import write_table
 from footfall.sources.raw import read_raw
 
@@ -161,6 +162,12 @@ def split_train_test(spark: SparkSession, root: str) -> DataFrame:
     return trainable_split(spark, root).select("venue_id", "plan_date", "split")
 
 
+def stratified_staffing_split(spark: SparkSession, root: str) -> DataFrame:
+    """Trainable days split at random, with a fifth of the days of every staffing level for testing."""
+    return (split_by_class(trainable(spark, root), "level_code", ["venue_id", "plan_date"])
+            .select("venue_id", "plan_date", "level_code", "split"))
+
+
 def staffing_lags(spark: SparkSession, root: str) -> DataFrame:
     """Staffing levels one, seven and fourteen trainable days back."""
     cols = ST.staffing_lag_columns()

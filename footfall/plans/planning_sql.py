@@ -163,6 +163,12 @@ SELECT venue_id, plan_date, staffing_level, level_code FROM trainable"""
 SPLIT_TRAIN_TEST_SQL = PLAN_CTE + """
 SELECT venue_id, plan_date, split FROM split"""
 
+STRATIFIED_STAFFING_SPLIT_SQL = PLAN_CTE + """
+SELECT venue_id, plan_date, level_code,
+       CASE WHEN row_number() OVER (PARTITION BY level_code ORDER BY md5(concat_ws('|', '42', venue_id, CAST(plan_date AS DATE))))
+                 <= floor(count(*) OVER (PARTITION BY level_code) * 0.2 + 0.5) THEN 'test' ELSE 'train' END AS split
+FROM trainable"""
+
 STAFFING_LAGS_SQL = PLAN_CTE + """
 SELECT venue_id, plan_date,
        lag(level_code, 1) OVER w AS crew_lag_1, lag(level_code, 7) OVER w AS crew_lag_7,

@@ -9,7 +9,7 @@ from footfall.constants import SEGMENT_GROUPS, TOTAL_COLUMN
 from footfall.functions.parse import standard_name
 from footfall.operators import tickets as T
 from footfall.operators.series import lag_columns, same_weekday_columns, trailing_columns
-from footfall.operators.store import write_table
+from footfall.operators.store import write_sorted, write_table
 from footfall.sources.raw import read_raw
 
 KEYS = ["venue_id", "segment"]
@@ -30,6 +30,11 @@ def ingest_ticket_scans(spark: SparkSession, root: str) -> DataFrame:
     return write_table(entrance(spark, root), spark, "entrance")
 
 
+def export_entrance_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Write the daily entrance table sorted by date and venue, for readers that take its files in order."""
+    return write_sorted(entrance(spark, root), spark, "entrance_by_date", ["visit_date", "venue_id"])
+
+
 def daily_demand_vs_last_week(spark: SparkSession, root: str) -> DataFrame:
     """Daily visitors per venue and segment against the same day last week and the trailing week."""
     long = entrance_long(spark, root)

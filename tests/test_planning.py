@@ -21,6 +21,7 @@ CASES = [
     ("staffing_level_codes", ["venue_id", "source_file", "plan_date"]),
     ("trainable_staffing_days", ["venue_id", "plan_date"]),
     ("split_train_test", ["venue_id", "plan_date"]),
+    ("stratified_staffing_split", ["venue_id", "plan_date"]),
     ("staffing_lags", ["venue_id", "plan_date"]),
     ("staffing_rolling_mode_stability", ["venue_id", "plan_date"]),
     ("weekday_expanding_staffing_mean", ["venue_id", "plan_date"]),
