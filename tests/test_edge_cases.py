@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import weather_flags, weekday_factor
-from footfall.functions.parse import parse_count, scrub_number, text_hour, valid_timestamp_text
+from footfall.functions.parse import parse_count, scrub_number, text_date, text_hour, valid_timestamp_text
 from footfall.operators import indicators as IND
 from footfall.operators import ranges as R
 from footfall.operators.series import trailing_columns
@@ -23,6 +23,18 @@ def test_opening_hours_keep_ten_to_just_before_six(spark):
     assert kept == ["2024-01-01 10:00:00", "2024-01-01 17:59:59"]
 
 
+def test_scan_times_follow_their_format_strictly(spark):
+    # Made up for the test: times that other readers would take for valid, and years of more than four digits.
+    texts = ["2024-02-29 17:00:00", "2023-02-29 17:00:00", "2024-1-2 03:04:05", "2024-01-02 24:00:00", "2024-01-02 10:00:5Z", "2024-01-02T10:00:00",
+             "2024-01-02 10:00:00 ", "2024-01-02 10:00:00\n", "2024-01-02 10:00:00.5", "+12345-01-01 10:00:00", "-0001-01-01 10:00:00", "-", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    strict = F.try_to_timestamp("t", F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    rows = df.select("t", valid_timestamp_text("t").alias("valid"), strict.alias("strict")).collect()
+    assert [(r.t, r.valid) for r in rows] == [(r.t, r.strict) for r in rows]
+    plan = df.limit(1).select(text_date("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower()  # the format's parser is slow, and every scan has a date
+
+
 def test_scrub_number(spark):
     df = spark.createDataFrame([("12 min",), ("-3",), ("1.2.3",), (None,), ("12,5",), ("n/a",)], "d string")
     assert [r[0] for r in df.select(scrub_number("d")).collect()] == [12.0, -3.0, 0.0, 0.0, 125.0, 0.0]
