@@ -1,9 +1,11 @@
 """Plan properties: results do not depend on input partitioning, and plans keep their intended shape."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
 
+from footfall.constants import TARGETS
 from footfall.operators import asof
 from footfall.operators.tickets import daily_entrance
 from footfall.plans import forecasts, tickets
@@ -42,6 +44,17 @@ def test_request_lookups_use_equi_joins(spark, sf001):
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, job.__name__
 
 
+def test_lookups_join_whole_days(spark):
+    columns = [c for _, c in TARGETS]
+    history = spark.createDataFrame([(1, dt.date(2024, 1, 1), *range(7))], f"venue_id int, visit_date date, {', '.join(f'{c} int' for c in columns)}")
+    probes = spark.createDataFrame([(5, 1, dt.date(2024, 1, 1), None), (6, 2, dt.date(2024, 1, 1), None)], "request_id int, venue_id int, a date, b date")
+    found = asof.lookup(probes, history, ["a", "b"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(5, n, i, None) for i, (n, _) in enumerate(TARGETS)] + [(6, n, None, None) for n, _ in TARGETS], key=str)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[plan.index("Join"):].count("Generate") == 1  # the probe dates; a day's segments are not joined one by one
+
+
 def test_requests_for_one_day_are_answered_once(spark):
     reqs = spark.createDataFrame([(k, "a" if k % 3 else None, k % 2) for k in range(1, 13)], "request_id int, venue_id string, target_date int")
     asked = []
