@@ -145,13 +145,19 @@ def ends_of(keys: DataFrame) -> DataFrame:
 
 
 def pairs_with_ends(keys: DataFrame) -> DataFrame:
-    """(a, b): each document of ``keys`` (doc_id, a, b) with the first and the last one of its keys."""
+    """(a, b, doc_id): each document of ``keys`` (doc_id, a, b) with the first and the last one of its keys.
+
+    ``doc_id`` is the one of the two that was compared with an end. An end can have very many pairs, other documents have few.
+    """
     return (keys.select("doc_id", F.explode(F.array("a", "b")).alias("other_id")).where("doc_id <> other_id")
-            .select(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b")).distinct())
+            .groupBy(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b")).agg(F.max("doc_id").alias("doc_id")))
 
 
 def passages_of_pairs(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The passages of ``width`` shingles or more that the documents of each pair (a, b) share, from both sides."""
+    """The passages of ``width`` shingles or more that the documents of each pair (a, b, doc_id) share, from both sides.
+
+    Each pair takes the text of its end along to its ``doc_id``, so that only one text a pair is moved.
+    """
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for row in range(len(left)):
@@ -160,10 +166,11 @@ def passages_of_pairs(pairs: DataFrame, texts: DataFrame, width: int, similarity
             found.append(spans if all(spans) else [[], []])  # not a passage if its shingles lie scattered in the other text
         return pa.array(found, pa.list_(pa.list_(SPAN)))
 
-    both = join_texts(pairs, texts, "a").join(join_texts(pairs, texts, "b"), ["a", "b"])
-    spans = both.select("a", "b", F.arrow_udf(verify, f"array<{SPANS}>")("a_text", "b_text").alias("spans"))
-    sides = F.explode(F.array(F.struct(F.col("a").alias("doc_id"), F.col("b").alias("other_id"), F.col("spans")[0].alias("spans")),
-                              F.struct(F.col("b").alias("doc_id"), F.col("a").alias("other_id"), F.col("spans")[1].alias("spans"))))
+    turned = pairs.select("doc_id", F.when(F.col("doc_id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("end"))
+    both = join_texts(turned, texts, "end").join(texts, "doc_id")
+    spans = both.select("doc_id", "end", F.arrow_udf(verify, f"array<{SPANS}>")("text", "end_text").alias("spans"))
+    sides = F.explode(F.array(F.struct("doc_id", F.col("end").alias("other_id"), F.col("spans")[0].alias("spans")),
+                              F.struct(F.col("end").alias("doc_id"), F.col("doc_id").alias("other_id"), F.col("spans")[1].alias("spans"))))
     return spans.select(sides.alias("s")).select("s.doc_id", "s.other_id", F.explode("s.spans").alias("p")).select("doc_id", "other_id", "p.*")
 
 

@@ -201,6 +201,13 @@ def test_passages_with_inserted_and_deleted_words_are_found(spark):
     assert len(found) >= 196
 
 
+def test_pairs_are_spread_over_the_documents_that_are_not_ends(spark):
+    keys = spark.range(50).selectExpr("id as doc_id", "0L as a", "49L as b")
+    pairs = passages.pairs_with_ends(keys).collect()
+    assert {(r.a, r.b) for r in pairs} == {(0, k) for k in range(1, 50)} | {(k, 49) for k in range(49)}
+    assert all([r.doc_id for r in pairs].count(k) <= 2 for k in range(50))
+
+
 def test_a_passage_is_found_in_changed_surroundings():
     import numpy as np
     text = np.arange(400, dtype=np.uint64)
