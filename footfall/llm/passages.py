@@ -22,6 +22,7 @@ Letters A-Z are lower-cased. Null texts have no words; rows without a doc_id are
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,18 @@ def surrounding_keys(places: DataFrame, texts: DataFrame, words: int) -> DataFra
     return join_texts(by_doc, texts, "doc_id").mapInArrow(keys, "key bigint, doc_id bigint")
 
 
+def shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingles of each text; texts that occur several times are read once."""
+    texts = texts.dictionary_encode("encode")
+    found = []
+    for part in portions(texts.dictionary):
+        text = Words(part, ALPHANUMERIC)
+        shingles, first = runs_of(text.hashes(), text.row, SHINGLE)
+        bounds = np.searchsorted(first, text.bounds)
+        found += [shingles[start:end] for start, end in pairwise(bounds)]
+    return (found[i] for i in texts.indices.to_pylist())
+
+
 def shared_spans(shingles: np.ndarray, other: np.ndarray, width: int, similarity: float) -> list[dict]:
     """Stretches of ``width`` shingles or more of which at least ``similarity`` also occur in ``other``.
 
@@ -160,8 +173,7 @@ def passages_of_pairs(pairs: DataFrame, texts: DataFrame, width: int, similarity
     """
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for row in range(len(left)):
-            one, two = (runs_of(w.hashes(), w.row, SHINGLE)[0] for w in (Words(t.slice(row, 1), ALPHANUMERIC) for t in (left, right)))
+        for one, two in zip(shingles_of(left), shingles_of(right), strict=True):
             spans = [shared_spans(one, two, width, similarity), shared_spans(two, one, width, similarity)]
             found.append(spans if all(spans) else [[], []])  # not a passage if its shingles lie scattered in the other text
         return pa.array(found, pa.list_(pa.list_(SPAN)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,6 +209,13 @@ def test_pairs_are_spread_over_the_documents_that_are_not_ends(spark):
     assert all([r.doc_id for r in pairs].count(k) <= 2 for k in range(50))
 
 
+def test_shingles_of_repeated_texts_are_those_of_each_text():
+    texts = pa.array([*ODD, *ODD[::-1]], pa.string())
+    got = [s.tolist() for s in passages.shingles_of(texts)]
+    assert got == [s.tolist() for k in range(len(texts)) for s in passages.shingles_of(texts[k:k + 1])]
+    assert [len(s) for s in got[:8]] == [0, 0, 0, 0, 0, 296, 0, 29996]
+
+
 def test_a_passage_is_found_in_changed_surroundings():
     import numpy as np
     text = np.arange(400, dtype=np.uint64)
