@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.constants import TARGETS
 from footfall.operators import asof
-from footfall.operators.tickets import daily_entrance
+from footfall.operators.tickets import daily_entrance, distinct_scans
 from footfall.plans import forecasts, tickets
 from tests.oracle import rows_of
 
@@ -38,6 +38,14 @@ def test_scans_are_never_gathered_by_venue_day(spark, sf001):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_copies_of_scans_are_found_without_hashing_them_all(spark):
+    scans = [(1, "po", 2), (1, "po", 2), (1, "po", 3), (None, "vo", 1), (None, "vo", 1), (2, None, 0), (2, None, 0), (3, "po", 2)]
+    found = distinct_scans(spark.createDataFrame(scans, "scan_id int, segment string, visitors int").repartition(3))
+    assert found.columns == ["scan_id", "segment", "visitors"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(set(scans), key=str)
+    assert "HashAggregate" not in _plan(found)
+
+
 def test_request_lookups_use_equi_joins(spark, sf001):
     for job in (forecasts.asof_demand_lags, forecasts.asof_rolling_window, forecasts.low_forecast_fallback):
         plan = _plan(job(spark, sf001))
