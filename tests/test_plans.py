@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.constants import TARGETS
 from footfall.operators import asof
+from footfall.operators import tickets as operators
 from footfall.operators.tickets import daily_entrance, distinct_scans
 from footfall.plans import forecasts, tickets
 from tests.oracle import rows_of
@@ -46,6 +47,14 @@ def test_copies_of_scans_are_found_without_hashing_them_all(spark):
     assert "HashAggregate" not in _plan(found)
 
 
+def test_tasks_sort_no_more_scans_when_there_are_more(spark, sf001, monkeypatch):
+    monkeypatch.setattr(operators, "SCANS_PER_TASK", 500)
+    scans = spark.read.parquet(f"{sf001}/ticket_scans.parquet")
+    plan = _plan(operators.daily_entrance(scans))
+    dealt = re.findall(r"Exchange hashpartitioning\(scan_id.*?, (\d+)\)", plan)
+    assert dealt and min(map(int, dealt)) >= scans.count() / 500
+
+
 def test_request_lookups_use_equi_joins(spark, sf001):
     for job in (forecasts.asof_demand_lags, forecasts.asof_rolling_window, forecasts.low_forecast_fallback):
         plan = _plan(job(spark, sf001))
